@@ -73,3 +73,28 @@ def rollup_archive_upsert(spark: SparkSession, base: str) -> DataFrame:
     out_dir = scratch_path(spark, "rollup_archive")
     merged.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# Reference SQL (DuckDB) for the archive queries.
+
+CURRENT_ARCHIVE_SQL = """
+WITH v AS (SELECT DISTINCT cid, "on", value, kafka_ts, systemOn FROM published_rollups),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cid, "on" ORDER BY kafka_ts DESC, value DESC, systemOn DESC) AS rn,
+         count(*) OVER (PARTITION BY cid, "on") AS n_rows
+  FROM (SELECT DISTINCT ON (cid, "on", value, kafka_ts) * FROM v)
+)
+SELECT cid, "on", systemOn, value, kafka_ts, n_rows AS versions FROM ranked WHERE rn = 1"""
+
+
+def archive_upsert_sql(fresh_rows_sql: str) -> str:
+    """Fresh derived rows (a statement yielding out_cid, on_ms, v) merged over
+    the current archive rows."""
+    return f"""
+WITH fresh AS ({fresh_rows_sql}),
+cur AS ({CURRENT_ARCHIVE_SQL})
+SELECT coalesce(f.out_cid, c.cid) AS cid, coalesce(f.on_ms, c."on") AS "on",
+       CASE WHEN f.out_cid IS NOT NULL THEN f.v ELSE TRY_CAST(c.value AS DOUBLE) END AS v,
+       CASE WHEN f.out_cid IS NOT NULL THEN 'new' ELSE 'kept' END AS origin
+FROM fresh f FULL OUTER JOIN cur c ON f.out_cid = c.cid AND f.on_ms = c."on"
+"""

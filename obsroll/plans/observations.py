@@ -158,3 +158,109 @@ def rollup_offset_zone(spark: SparkSession, base: str, hour_offset_ms: int = 1_8
 
 def window_start_timestamp(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start", ms_to_timestamp(F.col("window_start_ms")))
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name) stating
+# what the queries above return; tests compare the queries with it.
+
+NUMERIC_TEXT_SQL = r"'^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$'"
+
+KEPT_ROWS_SQL = f"""
+kept AS (
+  SELECT cid, "on" AS on_ms, aid, loc, attributes, dataType,
+         TRY_CAST(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS v
+  FROM observations
+  WHERE cid IS NOT NULL AND strpos(cid, 'aggregator') = 0 AND dataType = 'Number'
+    AND "on" IS NOT NULL AND regexp_matches(value, {NUMERIC_TEXT_SQL})
+),
+units(unit, d) AS (VALUES ('minutes', 60000), ('hours', 3600000)),
+windowed AS (
+  SELECT k.*, u.unit, u.d, k.on_ms - ((k.on_ms % u.d) + u.d) % u.d AS window_start_ms
+  FROM kept k, units u
+)"""
+
+WIDE_STATS_SQL = f"""
+WITH {KEPT_ROWS_SQL},
+wide AS (
+  SELECT cid, unit, window_start_ms,
+         sum(v) / count(v) AS avg, sum(v) AS sum,
+         coalesce(min(CASE WHEN isnan(v) THEN NULL ELSE v END), 'NaN'::DOUBLE) AS min,
+         coalesce(max(CASE WHEN isnan(v) THEN NULL ELSE v END), 'NaN'::DOUBLE) AS max,
+         count(v) AS count
+  FROM windowed GROUP BY 1, 2, 3
+)"""
+
+ROLLUP_WIDE_SQL = f"""{WIDE_STATS_SQL}
+SELECT cid, unit, make_timestamp(window_start_ms * 1000) AS window_start, avg, sum, min, max, count FROM wide"""
+
+
+def one_stat_sql(stat: str) -> str:
+    return f"""{WIDE_STATS_SQL}
+SELECT cid, unit, make_timestamp(window_start_ms * 1000) AS window_start, {stat} AS v FROM wide"""
+
+
+ROLLUP_COUNT_SQL = one_stat_sql("count")
+ROLLUP_SUM_SQL = one_stat_sql("sum")
+ROLLUP_AVG_SQL = one_stat_sql("avg")
+ROLLUP_MIN_SQL = one_stat_sql("min")
+ROLLUP_MAX_SQL = one_stat_sql("max")
+
+LONG_STATS_SQL = f"""{WIDE_STATS_SQL},
+long AS (
+  SELECT cid, unit, window_start_ms, 'AVG' AS stat, avg AS v FROM wide
+  UNION ALL SELECT cid, unit, window_start_ms, 'SUM', sum FROM wide
+  UNION ALL SELECT cid, unit, window_start_ms, 'MIN', min FROM wide
+  UNION ALL SELECT cid, unit, window_start_ms, 'MAX', max FROM wide
+  UNION ALL SELECT cid, unit, window_start_ms, 'COUNT', count::DOUBLE FROM wide
+)"""
+
+ROLLUP_LONG_SQL = f"""{LONG_STATS_SQL}
+SELECT cid, unit, make_timestamp(window_start_ms * 1000) AS window_start, stat, v FROM long"""
+
+ROLLUP_REPORT_SQL = f"""{LONG_STATS_SQL}
+SELECT stat, v, cid, CASE unit WHEN 'minutes' THEN 60000 ELSE 3600000 END::BIGINT AS duration_ms,
+       make_timestamp(window_start_ms * 1000) AS window_start FROM long"""
+
+DERIVED_SERIES_ROWS_SQL = f"""{LONG_STATS_SQL}
+SELECT cid || '.aggregator.' || stat || '.' || unit AS out_cid, cid, unit, stat,
+       window_start_ms + CASE unit WHEN 'minutes' THEN 30000 ELSE 1800000 END AS on_ms, v FROM long"""
+
+DERIVED_SERIES_ID_SQL = f"""
+WITH {KEPT_ROWS_SQL},
+stats(stat) AS (VALUES ('AVG'), ('SUM'), ('MIN'), ('MAX'), ('COUNT')),
+cids AS (SELECT DISTINCT cid FROM kept)
+SELECT c.cid, s.stat, u.unit, c.cid || '.aggregator.' || s.stat || '.' || u.unit AS out_cid
+FROM cids c, stats s, units u"""
+
+MIDPOINT_STAMP_SQL = f"""
+WITH {KEPT_ROWS_SQL}
+SELECT DISTINCT unit, window_start_ms, window_start_ms + d // 2 AS on_ms, window_start_ms + d // 2 AS systemOn_ms
+FROM windowed"""
+
+WINDOW_BOUNDS_SQL = """
+SELECT DISTINCT "on", "on" - (("on" % 60000) + 60000) % 60000 AS minute_start,
+       "on" - (("on" % 3600000) + 3600000) % 3600000 AS hour_start
+FROM observations WHERE "on" IS NOT NULL"""
+
+DROP_DERIVED_SQL = """
+SELECT aid, cid, "on", systemOn, value, loc, attributes, dataType FROM observations
+WHERE cid IS NOT NULL AND strpos(cid, 'aggregator') = 0"""
+
+NUMERIC_ONLY_SQL = f"""
+SELECT aid, cid, "on", value,
+       CASE WHEN regexp_matches(value, {NUMERIC_TEXT_SQL})
+            THEN TRY_CAST(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS v
+FROM observations WHERE dataType = 'Number'"""
+
+PARSE_READINGS_SQL = f"""
+SELECT value,
+       CASE WHEN regexp_matches(value, {NUMERIC_TEXT_SQL})
+            THEN TRY_CAST(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS v,
+       count(*) AS n
+FROM observations WHERE dataType = 'Number' AND value IS NOT NULL GROUP BY value"""
+
+OFFSET_ZONE_ROWS_SQL = DERIVED_SERIES_ROWS_SQL.replace(
+    "k.on_ms - ((k.on_ms % u.d) + u.d) % u.d AS window_start_ms",
+    "CASE WHEN u.unit = 'hours' THEN (k.on_ms - 1800000) - (((k.on_ms - 1800000) % u.d) + u.d) % u.d + 1800000"
+    " ELSE k.on_ms - ((k.on_ms % u.d) + u.d) % u.d END AS window_start_ms",
+)
