@@ -42,11 +42,26 @@ def flatten_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Every unusable record (bad_json) or observation, with its reason and
-    the payload as text (invalid UTF-8 replaced)."""
-    bad_records = msg.record_rejects(parsed)
-    flat = msg.flatten(parsed.where(F.col("obs").isNotNull()), keep=msg.RECORD_KEY + ["payload_text"])
-    bad_obs = flat.where(F.col("reason").isNotNull()).select(*msg.RECORD_KEY, "obs_index", "reason", "payload_text")
-    out = bad_records.unionByName(bad_obs)
+    the payload as text (invalid UTF-8 replaced).
+
+    One outer explode serves both kinds: an unusable record yields a single
+    row without an observation, an empty array a row that is dropped.
+    """
+    rows = parsed.select(
+        *msg.RECORD_KEY,
+        "payload_text",
+        F.col("obs").isNull().alias("_bad_json"),
+        F.posexplode_outer(F.col("obs")).alias("obs_index", "o"),
+    )
+    reason = F.when(F.col("_bad_json"), F.lit("bad_json")).when(
+        F.col("obs_index").isNotNull(), msg.reject_reason(F.col("o"))
+    )
+    out = rows.select(
+        *msg.RECORD_KEY,
+        F.when(~F.col("_bad_json"), F.col("obs_index")).cast("int").alias("obs_index"),
+        reason.alias("reason"),
+        "payload_text",
+    ).where(F.col("reason").isNotNull())
     return out.select(*msg.RECORD_KEY, "obs_index", "reason", F.make_valid_utf8("payload_text").alias("payload"))
 
 

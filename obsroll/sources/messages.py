@@ -59,7 +59,13 @@ def parse_records(records: DataFrame, payload_col: str = "payload") -> DataFrame
     )
     utf8_ok = F.is_valid_utf8(F.col("payload_text"))
     arr = F.from_json(F.col("payload_text"), RAW_PAYLOAD_SCHEMA)
-    parsed = parsed.withColumn("_arr", F.when(utf8_ok & F.col("_lead").isin("{", "["), arr))
+    # The always-true test on spark_partition_id() makes the parse
+    # nondeterministic in Catalyst's eyes, so filters written after it (and
+    # the one Spark infers for explode) are not pushed below it. Without this,
+    # from_json would be copied into every pushed-down predicate and each
+    # payload parsed several times.
+    parse_once = F.spark_partition_id() >= F.lit(0)
+    parsed = parsed.withColumn("_arr", F.when(parse_once & utf8_ok & F.col("_lead").isin("{", "["), arr))
     usable = F.col("_arr").isNotNull() & ~F.exists(F.col("_arr"), lambda o: o.isNull())
     parsed = parsed.withColumn("obs", F.when(usable, F.col("_arr")))
     return (
