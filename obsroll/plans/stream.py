@@ -23,6 +23,8 @@ from obsroll.schema import SERVICE_NAME
 from obsroll.sources.messages import RECORD_KEY
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
+# What the replay carries per accepted row (the scan checkpoints these only).
+REPLAY_COLUMNS = ARRIVAL_ORDER + ["obs_index", "cid", "event_time_ms", "v"]
 
 # The wall clock the replays use for the future guard.
 REPLAY_NOW_MS = int(datetime(2025, 6, 8, tzinfo=timezone.utc).timestamp() * 1000)
@@ -30,7 +32,8 @@ REPLAY_NOW_MS = int(datetime(2025, 6, 8, tzinfo=timezone.utc).timestamp() * 1000
 
 def _accepted(spark: SparkSession, base: str, now_ms: int) -> DataFrame:
     flat = decoded(spark, base, keep=RECORD_KEY + ["kafka_ts"])
-    return intake.accepted_observations(flat, SERVICE_NAME, now_ms)
+    accepted = intake.accepted_observations(flat, SERVICE_NAME, now_ms)
+    return accepted.select(*REPLAY_COLUMNS)
 
 
 def stream_results(

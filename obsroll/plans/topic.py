@@ -136,7 +136,9 @@ def downsample_messages(spark: SparkSession, records: DataFrame, out_dir: str, t
     (``out_dir/quarantine``), drop own output, keep numbers, summarise per
     minute and hour, and publish derived observations (``out_dir/topic``).
     Returns the result rows read back from ``out_dir/results``."""
-    parsed = msg.parse_records(msg.distinct_records(records)).checkpoint(eager=True)
+    parsed = msg.parse_records(msg.distinct_records(records))
+    # Parsed once, read twice (quarantine and results): pin it, without the raw bytes.
+    parsed = parsed.select(*msg.RECORD_KEY, "payload_text", "obs", "event_time_ms").checkpoint(eager=True)
     rejects(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     accepted = intake.accepted_observations(msg.flatten(parsed))
     long = batch_results(accepted, time_col)
