@@ -20,7 +20,10 @@ from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_w
 from obsroll.operators.watermark import arrival_scan
 from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records, rejects
 from obsroll.schema import SERVICE_NAME
+from obsroll.session import configure, scratch_path
 from obsroll.sources.messages import RECORD_KEY
+from obsroll.sources.tables import MESSAGE_COLUMNS, table_path
+from obsroll.streaming.job import StreamSettings, read_late, read_results, start_topic_stream
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 # What the replay carries per accepted row (the scan checkpoints these only).
@@ -36,44 +39,59 @@ def _accepted(spark: SparkSession, base: str, now_ms: int) -> DataFrame:
     return accepted.select(*REPLAY_COLUMNS)
 
 
-def stream_results(
+def replay_results(
     spark: SparkSession,
     base: str,
     units: tuple[str, ...] = ("minutes", "hours"),
     delay_ms: int = 0,
     now_ms: int = REPLAY_NOW_MS,
 ) -> DataFrame:
-    """Published derived rows of the windows the streaming job closes."""
+    """Published derived rows of the windows the streaming job closes,
+    computed in batch from the export (for audits and backfills)."""
     windows = replay_windows(_accepted(spark, base, now_ms), ARRIVAL_ORDER, "event_time_ms", delay_ms, units)
     return rollup.derived_rows(rollup.to_long(emitted_windows(windows)), SERVICE_NAME)
 
 
+def replay_late_rows(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
+    """Accepted rows the streaming job drops as late, computed in batch."""
+    windows = replay_windows(_accepted(spark, base, now_ms), ARRIVAL_ORDER, "event_time_ms", 0)
+    return late_rows(windows).select(*RECORD_KEY, "obs_index", "unit", "cid", "event_time_ms", "window_start_ms")
+
+
+def live_results(spark: SparkSession, base: str, settings: StreamSettings, name: str) -> DataFrame:
+    """Run the streaming job over the export read as a stream; its published rows."""
+    out_dir = run_topic_stream(spark, base, settings, name)
+    return rollup.derived_rows(rollup.to_long(read_results(spark, out_dir)), SERVICE_NAME)
+
+
 def downsample_stream(spark: SparkSession, base: str) -> DataFrame:
     """The streaming job with a zero-delay watermark: both units."""
-    return stream_results(spark, base).select(*RESULT_COLUMNS)
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS)
+    return live_results(spark, base, settings, "downsample_stream").select(*RESULT_COLUMNS)
 
 
 def downsample_stream_delayed(spark: SparkSession, base: str) -> DataFrame:
     """The streaming job with a 10-minute watermark delay."""
-    return stream_results(spark, base, delay_ms=600_000).select(*RESULT_COLUMNS)
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS, delay_ms=600_000)
+    return live_results(spark, base, settings, "downsample_stream_delayed").select(*RESULT_COLUMNS)
 
 
 def stream_minutes(spark: SparkSession, base: str) -> DataFrame:
-    """Minute windows closed by the watermark."""
-    return stream_results(spark, base, units=("minutes",)).select("out_cid", "cid", "stat", "on_ms", "v")
+    """The streaming rollup per minute: windows closed by the watermark."""
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS, units=("minutes",))
+    return live_results(spark, base, settings, "stream_minutes").select("out_cid", "cid", "stat", "on_ms", "v")
 
 
 def stream_hours(spark: SparkSession, base: str) -> DataFrame:
-    """Hour windows closed by the watermark."""
-    return stream_results(spark, base, units=("hours",)).select("out_cid", "cid", "stat", "on_ms", "v")
+    """The streaming rollup per hour: windows closed by the watermark."""
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS, units=("hours",))
+    return live_results(spark, base, settings, "stream_hours").select("out_cid", "cid", "stat", "on_ms", "v")
 
 
-def stream_late_data(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
-    """Accepted rows dropped for a window that had closed at their arrival."""
-    windows = replay_windows(_accepted(spark, base, now_ms), ARRIVAL_ORDER, "event_time_ms", 0)
-    return late_rows(windows).select(
-        *RECORD_KEY, "obs_index", "unit", "cid", "event_time_ms", F.col("window_start_ms")
-    )
+def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the streaming job dropped for a window that had closed at their arrival."""
+    out_dir = run_topic_stream(spark, base, StreamSettings(now_ms=REPLAY_NOW_MS), "stream_late_data")
+    return read_late(spark, out_dir).select(*RECORD_KEY, "obs_index", "unit", "cid", "event_time_ms", "window_start_ms")
 
 
 def stream_watermark(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
@@ -100,32 +118,42 @@ def future_replay(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -
     return batch_results(future, "event_time_ms").select(*RESULT_COLUMNS)
 
 
-def stream_rejects(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
-    """The quarantine beside the streaming job: unusable input and future rows."""
+def replay_rejects(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
+    """The quarantine of the streaming job, computed in batch."""
     parsed = parsed_records(spark, base)
     bad = rejects(parsed).select(*RECORD_KEY, "obs_index", "reason")
     future = intake.future_rows(decoded(spark, base), now_ms).select(*RECORD_KEY, "obs_index", "reason")
     return bad.unionByName(future)
 
 
+def stream_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine stream beside the job, run as its own streaming query."""
+    from obsroll.streaming.job import read_quarantine, start_rejects_stream
+
+    stream, out_dir = _topic_stream(spark, base, "stream_rejects")
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS)
+    start_rejects_stream(stream, f"{out_dir}/quarantine", f"{out_dir}/_checkpoint", settings).awaitTermination()
+    return read_quarantine(spark, f"{out_dir}/quarantine").select(*RECORD_KEY, "obs_index", "reason")
+
+
 def file_glob(path: str) -> str:
     """A glob matching exactly one file: the file stream source lists a
     folder or a glob, not a single file."""
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def run_topic_stream(spark: SparkSession, base: str, settings, name: str) -> str:
-    """Run the streaming job over the topic export read as a file stream until
-    everything available is processed; returns its output folder."""
-    from obsroll.session import configure, scratch_path
-    from obsroll.sources.tables import MESSAGE_COLUMNS, table_path
-    from obsroll.streaming.job import start_topic_stream
-
+def _topic_stream(spark: SparkSession, base: str, name: str) -> tuple[DataFrame, str]:
     configure(spark)
     path = table_path(base, "metric_messages")
     schema = spark.read.parquet(path).select(*MESSAGE_COLUMNS).schema
     stream = spark.readStream.schema(schema).parquet(file_glob(path)).select(*MESSAGE_COLUMNS)
-    out_dir = scratch_path(spark, name)
+    return stream, scratch_path(spark, name)
+
+
+def run_topic_stream(spark: SparkSession, base: str, settings: StreamSettings, name: str) -> str:
+    """Run the streaming job over the topic export read as a file stream until
+    everything available is processed; returns its output folder."""
+    stream, out_dir = _topic_stream(spark, base, name)
     query = start_topic_stream(stream, out_dir, f"{out_dir}/_checkpoint", settings)
     query.awaitTermination()
     return out_dir

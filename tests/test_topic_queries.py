@@ -77,11 +77,20 @@ def test_stream_with_delay(spark, base, model):
     _same({(r.out_cid, r.on_ms): r.v for r in stream.downsample_stream_delayed(spark, base).collect()}, want)
 
 
-def test_live_stream_job_equals_replay(spark, base):
-    from obsroll.operators import rollup
-    from obsroll.streaming.job import StreamSettings, read_results
-
-    out = stream.run_topic_stream(spark, base, StreamSettings(now_ms=stream.REPLAY_NOW_MS), "test-stream")
-    live = rollup.derived_rows(rollup.to_long(read_results(spark, out)))
-    _same({(r.out_cid, r.on_ms): r.v for r in live.collect()},
-          {(r.out_cid, r.on_ms): r.v for r in stream.downsample_stream(spark, base).collect()})
+def test_replay_equals_model(spark, base, model):
+    want, late, _ = ref.stream(model, stream.REPLAY_NOW_MS)
+    _same({(r.out_cid, r.on_ms): r.v for r in stream.replay_results(spark, base).collect()}, want)
+    got_late = sorted((r.kafka_partition, r.kafka_offset, r.obs_index, r.unit) for r in stream.replay_late_rows(spark, base).collect())
+    assert got_late == late
+
+
+def test_stream_rejects(spark, base, model):
+    got = sorted((r.kafka_partition, r.kafka_offset, -1 if r.obs_index is None else r.obs_index, r.reason)
+                 for r in stream.stream_rejects(spark, base).collect())
+    want = [(k[0], k[1], -1, "bad_json") for k, t, obs in model if obs is None]
+    want += [(k[0], k[1], i, why) for k, t, obs in model for i, o, why in obs or [] if why]
+    want += [(k[0], k[1], i, "future") for k, t, obs in model for i, o, why in obs or []
+             if ref.accepted(o, why) and t > stream.REPLAY_NOW_MS]
+    assert got == sorted(want)
+    assert sorted(map(tuple, stream.replay_rejects(spark, base).collect()), key=repr) == sorted(
+        map(tuple, stream.stream_rejects(spark, base).collect()), key=repr)
