@@ -94,3 +94,23 @@ def test_stream_rejects(spark, base, model):
     assert got == sorted(want)
     assert sorted(map(tuple, stream.replay_rejects(spark, base).collect()), key=repr) == sorted(
         map(tuple, stream.stream_rejects(spark, base).collect()), key=repr)
+
+
+def test_observation_time_and_future_replay(spark, base, model):
+    _same({(r.out_cid, r.on_ms): r.v for r in topic.rollup_observation_time(spark, base).collect()}, ref.batch_own_time(model))
+    _same({(r.out_cid, r.on_ms): r.v for r in stream.future_replay(spark, base).collect()},
+          ref.future_batch(model, stream.REPLAY_NOW_MS))
+
+
+def test_landed_table(spark, base, model):
+    import datetime as dt
+
+    got = {(r.kafka_partition, r.kafka_offset, r.obs_index): (r.on, r.event_date, r.reason)
+           for r in topic.land_observations(spark, base).collect()}
+    want = {}
+    for key, t, obs in model:
+        for i, o, why in obs or []:
+            on = ref._int(o.get("on"))
+            day = dt.datetime.fromtimestamp(on / 1000, tz=dt.timezone.utc).date() if on is not None and abs(on) <= ref.MAX_MS else None
+            want[(key[0], key[1], i)] = (on, day, why)
+    assert got == want

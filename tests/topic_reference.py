@@ -146,3 +146,24 @@ def stream(decoded, now_ms, delay_ms=0):
         marks.append((key, wm))
     closed = {k: v for k, v in groups.items() if wm is not None and k[2] + UNITS[k[1]] <= wm - delay_ms}
     return derived(closed), sorted(late), marks
+
+
+def batch_own_time(decoded):
+    groups = {}
+    for key, t, obs in decoded:
+        for i, o, why in obs or []:
+            if accepted(o, why):
+                on = _int(o.get("on"))
+                for unit, d in UNITS.items():
+                    groups.setdefault((o["cid"], unit, on - on % d), []).append(reading(_text(o.get("value"))))
+    return derived(groups)
+
+
+def future_batch(decoded, now_ms):
+    groups = {}
+    for key, t, obs in decoded:
+        for i, o, why in obs or []:
+            if accepted(o, why) and t > now_ms:
+                for unit, d in UNITS.items():
+                    groups.setdefault((o["cid"], unit, t - t % d), []).append(reading(_text(o.get("value"))))
+    return derived(groups)
