@@ -1,0 +1,92 @@
+"""Event-time watermark kept per topic partition, the slowest one governing.
+
+A source that tracks one watermark per partition (the largest event time it
+has seen there) and holds the job back to the smallest of them loses no rows
+of a lagging partition: a window closes only when every partition has moved
+past it. A partition that has sent nothing yet holds everything back.
+
+Computed as a distributed scan along the arrival order: rows are range
+partitioned into slices, the per-(slice, partition) maxima (a table of at most
+slices x partitions rows, checked below) give each slice the partition
+watermarks in force at its start, and each slice is then swept in
+``mapInPandas`` with vectorised numpy: a running maximum per partition column
+and a row-wise minimum, in chunks so memory stays bounded.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from obsroll.session import checkpoint_root
+
+MAX_CARRY_ROWS = 5_000_000
+NONE = np.iinfo(np.int64).min  # a partition that has not moved yet
+CHUNK_CELLS = 2_000_000
+
+
+def slowest_partition_scan(
+    rows: DataFrame,
+    order_cols: list[str],
+    partition_col: str,
+    time_col: str,
+    advance_col: str,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``wm_through_ms``: after this row (in ``order_cols`` order), the
+    smallest over all partitions of the largest ``time_col`` seen in that
+    partition on rows where ``advance_col`` is true (null while any partition
+    has seen none), and ``wm_final_ms``, its value after the last row.
+
+    Rows pass through pandas, where a NaN double turns into null: carry such
+    values as text and parse them after the scan."""
+    spark = rows.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = rows.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+    partitions = sorted(r[0] for r in rows.select(partition_col).distinct().collect())
+    moves = ranged.where(F.col(advance_col))
+    maxima = moves.groupBy("_slice", partition_col).agg(F.max(time_col).alias("m"))
+    if maxima.count() > MAX_CARRY_ROWS:
+        raise ValueError("too many (slice, partition) pairs for the partition watermark carry table")
+    pos = {p: i for i, p in enumerate(partitions)}
+    table = np.full((n + 1, len(partitions)), NONE, dtype=np.int64)
+    for r in maxima.collect():
+        table[r["_slice"] + 1, pos[r[partition_col]]] = r["m"]
+    carry_in = np.maximum.accumulate(table, axis=0)  # row s: watermarks in force at the start of slice s
+    final = int(carry_in[-1].min()) if len(partitions) else NONE
+    final_ms = None if final == NONE else final
+
+    out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField("wm_through_ms", T.LongType())])
+
+    def sweep(batches):
+        state = None
+        width = max(1, len(partitions))
+        chunk = max(1, CHUNK_CELLS // width)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if state is None:
+                state = carry_in[int(pdf["_slice"].iloc[0])].copy()
+            cols = pdf[partition_col].map(pos).to_numpy()
+            moves_here = pdf[advance_col].fillna(False).to_numpy(dtype=bool) & pdf[time_col].notna().to_numpy()
+            times = pdf[time_col].fillna(NONE).to_numpy(dtype=np.int64)
+            marks = np.empty(len(pdf), dtype=np.int64)
+            for lo in range(0, len(pdf), chunk):
+                hi = min(lo + chunk, len(pdf))
+                m = np.full((hi - lo, width), NONE, dtype=np.int64)
+                idx = np.nonzero(moves_here[lo:hi])[0]
+                m[idx, cols[lo:hi][idx]] = times[lo:hi][idx]
+                m = np.maximum(np.maximum.accumulate(m, axis=0), state)
+                marks[lo:hi] = m.min(axis=1)
+                state = m[-1]
+            pdf["wm_through_ms"] = pd.arrays.IntegerArray(np.where(marks == NONE, 0, marks), marks == NONE)
+            yield pdf
+
+    # Each slice is one task; rows arrive sorted by the range bounds' order.
+    swept = ranged.sortWithinPartitions(*order_cols).mapInPandas(sweep, out_schema)
+    return swept.withColumn("wm_final_ms", F.lit(final_ms).cast("long")).drop("_slice")

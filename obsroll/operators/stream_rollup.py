@@ -58,3 +58,31 @@ def emitted_windows(windows: DataFrame) -> DataFrame:
 def late_rows(windows: DataFrame) -> DataFrame:
     """Rows dropped for a window because it had closed when they arrived."""
     return windows.where(F.col("late"))
+
+
+def replay_windows_per_partition(
+    rows: DataFrame,
+    order_cols: list[str],
+    partition_col: str,
+    time_col: str = "event_time_ms",
+    delay_ms: int = 0,
+    units: Iterable[str] = ("minutes", "hours"),
+    slices: int | None = None,
+) -> DataFrame:
+    """Like :func:`replay_windows`, with one watermark per partition and the
+    slowest governing. ``rows`` holds every observation that moves its
+    partition's watermark (``moves``), flags those summarised (``accepted``)
+    and carries the reading as text (``value``); it is parsed after the scan,
+    because NaN does not survive the pandas step of the scan."""
+    from obsroll.functions.readings import parse_reading
+    from obsroll.operators.partition_watermark import slowest_partition_scan
+
+    scanned = slowest_partition_scan(rows, order_cols, partition_col, time_col, "moves", slices)
+    accepted = scanned.where(F.col("accepted")).withColumn("v", parse_reading(F.col("value")))
+    windowed = with_windows(accepted, time_col, units)
+    end = F.col("window_start_ms") + duration_ms(F.col("unit"))
+    return (
+        windowed.withColumn("window_end_ms", end)
+        .withColumn("late", F.coalesce(end <= F.col("wm_through_ms") - F.lit(delay_ms), F.lit(False)))
+        .withColumn("final_watermark_ms", F.col("wm_final_ms") - F.lit(delay_ms))
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsroll.operators import intake, rollup
-from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows
+from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows, replay_windows_per_partition
 from obsroll.operators.watermark import arrival_scan
 from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records, rejects
 from obsroll.schema import SERVICE_NAME
@@ -94,6 +94,23 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     return read_late(spark, out_dir).select(*RECORD_KEY, "obs_index", "unit", "cid", "event_time_ms", "window_start_ms")
 
 
+def partition_watermark_parity(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
+    """The streaming job with one watermark per topic partition, the slowest
+    governing: every decodable record dated no later than the clock moves its
+    partition's watermark (also non-numeric and own-output records), so a
+    lagging partition loses no rows."""
+    flat = decoded(spark, base, keep=RECORD_KEY + ["kafka_ts"])
+    moves = F.col("event_time_ms").isNotNull() & (F.col("event_time_ms") <= F.lit(now_ms))
+    ok = intake.summarisable(F.col("cid"), F.col("dataType"), F.col("reason"), SERVICE_NAME) & moves
+    rows = flat.select(
+        *ARRIVAL_ORDER, "obs_index", "cid", "event_time_ms",
+        "value", moves.alias("moves"), F.coalesce(ok, F.lit(False)).alias("accepted"),
+    )
+    windows = replay_windows_per_partition(rows, ARRIVAL_ORDER, "kafka_partition")
+    out = rollup.derived_rows(rollup.to_long(emitted_windows(windows)), SERVICE_NAME)
+    return out.select(*RESULT_COLUMNS)
+
+
 def stream_watermark(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
     """The watermark after each record, with the record's place in arrival order."""
     parsed = parsed_records(spark, base)

@@ -114,3 +114,9 @@ def test_landed_table(spark, base, model):
             day = dt.datetime.fromtimestamp(on / 1000, tz=dt.timezone.utc).date() if on is not None and abs(on) <= ref.MAX_MS else None
             want[(key[0], key[1], i)] = (on, day, why)
     assert got == want
+
+
+def test_partition_watermark(spark, base, model):
+    records = ref.load_records(f"{base}/metric_messages.parquet")
+    want = ref.stream_per_partition(records, model, stream.REPLAY_NOW_MS)
+    _same({(r.out_cid, r.on_ms): r.v for r in stream.partition_watermark_parity(spark, base).collect()}, want)

@@ -167,3 +167,28 @@ def future_batch(decoded, now_ms):
                 for unit, d in UNITS.items():
                     groups.setdefault((o["cid"], unit, t - t % d), []).append(reading(_text(o.get("value"))))
     return derived(groups)
+
+
+def stream_per_partition(records, decoded, now_ms):
+    """One watermark per partition (largest time of its records dated no later
+    than the clock), the smallest governing; a partition without any holds all."""
+    parts = sorted({r["kafka_partition"] for r in records})
+    marks = {p: None for p in parts}
+    groups = {}
+    for key, t, obs in decoded:
+        known = [m for m in marks.values() if m is not None]
+        wm = min(known) if len(known) == len(marks) else None
+        for i, o, why in obs or []:
+            if not accepted(o, why) or t > now_ms:
+                continue
+            for unit, d in UNITS.items():
+                start = t - t % d
+                if wm is None or start + d > wm:
+                    groups.setdefault((o["cid"], unit, start), []).append(reading(_text(o.get("value"))))
+        if obs is not None and t is not None and t <= now_ms:
+            p = key[0]
+            marks[p] = t if marks[p] is None else max(marks[p], t)
+    known = [m for m in marks.values() if m is not None]
+    final = min(known) if len(known) == len(marks) else None
+    closed = {k: v for k, v in groups.items() if final is not None and k[2] + UNITS[k[1]] <= final}
+    return derived(closed)
