@@ -18,12 +18,20 @@ from pyspark.sql import functions as F
 from obsroll.operators import intake, rollup
 from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows, replay_windows_per_partition
 from obsroll.operators.watermark import arrival_scan
-from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records, rejects
+from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records
+from obsroll.sources.messages import rejects
 from obsroll.schema import SERVICE_NAME
 from obsroll.session import configure, scratch_path
 from obsroll.sources.messages import RECORD_KEY
 from obsroll.sources.tables import MESSAGE_COLUMNS, table_path
-from obsroll.streaming.job import StreamSettings, read_late, read_results, start_topic_stream
+from obsroll.streaming.job import (
+    StreamSettings,
+    read_late,
+    read_quarantine,
+    read_results,
+    start_rejects_stream,
+    start_topic_stream,
+)
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 # What the replay carries per accepted row (the scan checkpoints these only).
@@ -145,8 +153,6 @@ def replay_rejects(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS)
 
 def stream_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine stream beside the job, run as its own streaming query."""
-    from obsroll.streaming.job import read_quarantine, start_rejects_stream
-
     stream, out_dir = _topic_stream(spark, base, "stream_rejects")
     settings = StreamSettings(now_ms=REPLAY_NOW_MS)
     start_rejects_stream(stream, f"{out_dir}/quarantine", f"{out_dir}/_checkpoint", settings).awaitTermination()

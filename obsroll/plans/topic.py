@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 from obsroll.functions.windows import ms_to_timestamp
 from obsroll.operators import intake, rollup
 from obsroll.schema import SERVICE_NAME
-from obsroll.session import configure, scratch_path
+from obsroll.plans.archive import write_results
+from obsroll.session import checkpoint_root, configure, scratch_path
 from obsroll.sources import messages as msg
+from obsroll.sources.messages import rejects
 from obsroll.sources.tables import read_messages
 
 RESULT_COLUMNS = ["out_cid", "cid", "unit", "stat", "on_ms", "v"]
@@ -40,31 +42,6 @@ def flatten_messages(spark: SparkSession, base: str) -> DataFrame:
     return parsed_records(spark, base).select("kafka_partition", "kafka_offset", "n_obs", "is_array")
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """Every unusable record (bad_json) or observation, with its reason and
-    the payload as text (invalid UTF-8 replaced).
-
-    One outer explode serves both kinds: an unusable record yields a single
-    row without an observation, an empty array a row that is dropped.
-    """
-    rows = parsed.select(
-        *msg.RECORD_KEY,
-        "payload_text",
-        F.col("obs").isNull().alias("_bad_json"),
-        F.posexplode_outer(F.col("obs")).alias("obs_index", "o"),
-    )
-    reason = F.when(F.col("_bad_json"), F.lit("bad_json")).when(
-        F.col("obs_index").isNotNull(), msg.reject_reason(F.col("o"))
-    )
-    out = rows.select(
-        *msg.RECORD_KEY,
-        F.when(~F.col("_bad_json"), F.col("obs_index")).cast("int").alias("obs_index"),
-        reason.alias("reason"),
-        "payload_text",
-    ).where(F.col("reason").isNotNull())
-    return out.select(*msg.RECORD_KEY, "obs_index", "reason", F.make_valid_utf8("payload_text").alias("payload"))
-
-
 def reject_invalid(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine: write every unusable record or observation with its reason
     to a quarantine folder; valid siblings go on."""
@@ -144,8 +121,6 @@ def downsample_messages(spark: SparkSession, records: DataFrame, out_dir: str, t
     long = batch_results(accepted, time_col)
     long.select(*RESULT_COLUMNS, "value").write.mode("overwrite").parquet(f"{out_dir}/results")
     written = spark.read.parquet(f"{out_dir}/results")
-    from obsroll.plans.archive import write_results
-
     write_results(written, f"{out_dir}/topic")
     return written.select(*RESULT_COLUMNS)
 
@@ -154,8 +129,6 @@ def downsample_batch(spark: SparkSession, base: str) -> DataFrame:
     """Batch run of the whole job over the topic export; observations inherit
     their record's event time."""
     configure(spark)
-    from obsroll.session import checkpoint_root
-
     checkpoint_root(spark)
     return downsample_messages(spark, read_messages(spark, base), scratch_path(spark, "downsample_batch"))
 

@@ -140,9 +140,29 @@ def record_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def observation_rejects(flat: DataFrame, parsed_payload: DataFrame | None = None) -> DataFrame:
-    """Observations with a reject reason, with their record position."""
-    return flat.where(F.col("reason").isNotNull())
+def rejects(parsed: DataFrame) -> DataFrame:
+    """Every unusable record (bad_json) or observation, with its reason and
+    the payload as text (invalid UTF-8 replaced).
+
+    One outer explode serves both kinds: an unusable record yields a single
+    row without an observation, an empty array a row that is dropped.
+    """
+    rows = parsed.select(
+        *RECORD_KEY,
+        "payload_text",
+        F.col("obs").isNull().alias("_bad_json"),
+        F.posexplode_outer(F.col("obs")).alias("obs_index", "o"),
+    )
+    reason = F.when(F.col("_bad_json"), F.lit("bad_json")).when(
+        F.col("obs_index").isNotNull(), reject_reason(F.col("o"))
+    )
+    out = rows.select(
+        *RECORD_KEY,
+        F.when(~F.col("_bad_json"), F.col("obs_index")).cast("int").alias("obs_index"),
+        reason.alias("reason"),
+        "payload_text",
+    ).where(F.col("reason").isNotNull())
+    return out.select(*RECORD_KEY, "obs_index", "reason", F.make_valid_utf8("payload_text").alias("payload"))
 
 
 def encode(observations: DataFrame, key_col: str = "cid") -> DataFrame:

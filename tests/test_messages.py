@@ -2,8 +2,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from obsroll.plans.topic import rejects
 from obsroll.sources import messages as msg
+from obsroll.sources.messages import rejects
 from helpers import T0, obs, obs_frame, records_frame
 
 AID = "1c6a1b5e-3f0e-4a8e-9a55-7d0c1f2e3b4a"
