@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsroll.operators.sizing import broadcast_if_small
 from obsroll.sources.kafka import CONSUMER_GROUP
 from obsroll.sources.messages import RECORD_KEY
 
@@ -28,7 +29,9 @@ def partition_ends(records: DataFrame) -> DataFrame:
 def _records_from(records: DataFrame, starts: DataFrame, start_col: str, keys: list[str]) -> DataFrame:
     """Count distinct records at or after a start offset, per ``keys``."""
     distinct = records.select(*RECORD_KEY).distinct()
-    joined = distinct.join(starts, on="kafka_partition").where(F.col("kafka_offset") >= F.col(start_col))
+    # One row per topic partition (and group): broadcast, so the records of a
+    # busy partition are never gathered into one task by a shuffle join.
+    joined = distinct.join(broadcast_if_small(starts), on="kafka_partition").where(F.col("kafka_offset") >= F.col(start_col))
     return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -84,9 +84,11 @@ def land(flat: DataFrame, out_dir: str) -> None:
     spark = flat.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     landed = flat.withColumn("event_date", F.to_date(ms_to_timestamp(F.col("on"))))
+    # No shuffle by date: a busy day would land in one task. Each task writes
+    # its rows, grouped by date, into the date folders it touches.
     (
         landed.select(*[f.name for f in LANDED_SCHEMA.fields])
-        .repartition("event_date")
+        .sortWithinPartitions("event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(out_dir)
