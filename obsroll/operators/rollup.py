@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsroll.functions.readings import reading_text
@@ -164,3 +164,23 @@ def derived_series_ids(rows: DataFrame, service: str = SERVICE_NAME) -> DataFram
     cids = rows.select("cid").distinct()
     out = cids.select("cid", F.inline(combos))
     return out.withColumn("out_cid", derived_id(F.col("cid"), service, F.col("stat"), F.col("unit")))
+
+
+def minute_gaps(rows: DataFrame, time_col: str = "on") -> DataFrame:
+    """Per series: stretches of empty minute windows between its first and last
+    reading, as (gap_start_ms, gap_end_ms, missing_minutes).
+
+    Rows are first reduced to the distinct non-empty minutes of each series
+    (partial aggregation), so the window function sees at most one row per
+    series and minute, however many readings a hot series sends.
+    """
+    d = UNIT_MS["minutes"]
+    minutes = with_windows(rows, time_col, units=("minutes",)).select("cid", "window_start_ms").distinct()
+    nxt = F.lead("window_start_ms").over(Window.partitionBy("cid").orderBy("window_start_ms"))
+    spans = minutes.withColumn("_next", nxt).where(F.col("_next") - F.col("window_start_ms") > F.lit(d))
+    return spans.select(
+        "cid",
+        (F.col("window_start_ms") + F.lit(d)).alias("gap_start_ms"),
+        F.col("_next").alias("gap_end_ms"),
+        ((F.col("_next") - F.col("window_start_ms")) / F.lit(d) - 1).cast("long").alias("missing_minutes"),
+    )

@@ -154,6 +154,12 @@ def rollup_offset_zone(spark: SparkSession, base: str, hour_offset_ms: int = 1_8
     return long.select("out_cid", "cid", "unit", "stat", "on_ms", "v")
 
 
+def rollup_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Silent stretches of each raw numeric series: empty minute windows between
+    two minutes with readings (sensor offline, gateway down, clock jumps)."""
+    return rollup.minute_gaps(_kept(spark, base))
+
+
 def window_start_timestamp(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start", ms_to_timestamp(F.col("window_start_ms")))
 
@@ -262,3 +268,11 @@ OFFSET_ZONE_ROWS_SQL = DERIVED_SERIES_ROWS_SQL.replace(
     "CASE WHEN u.unit = 'hours' THEN (k.on_ms - 1800000) - (((k.on_ms - 1800000) % u.d) + u.d) % u.d + 1800000"
     " ELSE k.on_ms - ((k.on_ms % u.d) + u.d) % u.d END AS window_start_ms",
 )
+
+ROLLUP_GAPS_SQL = f"""
+WITH {KEPT_ROWS_SQL},
+m AS (SELECT DISTINCT cid, window_start_ms FROM windowed WHERE unit = 'minutes'),
+n AS (SELECT cid, window_start_ms, lead(window_start_ms) OVER (PARTITION BY cid ORDER BY window_start_ms) AS nxt FROM m)
+SELECT cid, window_start_ms + 60000 AS gap_start_ms, nxt AS gap_end_ms,
+       (nxt - window_start_ms) // 60000 - 1 AS missing_minutes
+FROM n WHERE nxt - window_start_ms > 60000"""

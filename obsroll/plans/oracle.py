@@ -23,4 +23,5 @@ ORACLE_SQL = {
     "rollup_archive_upsert": archive.archive_upsert_sql(observations.DERIVED_SERIES_ROWS_SQL),
     "resume_positions": offsets.RESUME_POSITIONS_SQL,
     "consumer_lag": offsets.CONSUMER_LAG_SQL,
+    "rollup_gaps": observations.ROLLUP_GAPS_SQL,
 }

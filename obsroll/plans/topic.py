@@ -51,6 +51,16 @@ def reject_invalid(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per reject reason: rejected rows and the distinct records they come from,
+    for watching the health of the producers on the topic."""
+    bad = rejects(parsed_records(spark, base))
+    return bad.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("kafka_partition", "kafka_offset").alias("records"),
+    )
+
+
 def message_event_time(spark: SparkSession, base: str) -> DataFrame:
     """Per record with a valid time: its earliest valid observation time."""
     parsed = parsed_records(spark, base)

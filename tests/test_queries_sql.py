@@ -30,6 +30,7 @@ QUERIES = {
     "rollup_archive_upsert": archive.rollup_archive_upsert,
     "resume_positions": offsets.resume_positions,
     "consumer_lag": offsets.consumer_lag,
+    "rollup_gaps": observations.rollup_gaps,
 }
 
 

@@ -120,3 +120,13 @@ def test_partition_watermark(spark, base, model):
     records = ref.load_records(f"{base}/metric_messages.parquet")
     want = ref.stream_per_partition(records, model, stream.REPLAY_NOW_MS)
     _same({(r.out_cid, r.on_ms): r.v for r in stream.partition_watermark_parity(spark, base).collect()}, want)
+
+
+def test_quarantine_summary(spark, base, model):
+    from collections import Counter
+
+    rows = [("bad_json", k) for k, t, obs in model if obs is None]
+    rows += [(why, k) for k, t, obs in model for i, o, why in obs or [] if why]
+    want = {r: (n, len({k for w, k in rows if w == r})) for r, n in Counter(w for w, _ in rows).items()}
+    got = {r.reason: (r.n, r.records) for r in topic.quarantine_summary(spark, base).collect()}
+    assert got == want
