@@ -1,4 +1,4 @@
-"""Compare a query's result with reference rows, keyed and tolerant of float noise."""
+"""Compare a query's result with expected rows, as multisets, tolerant of float noise."""
 
 from __future__ import annotations
 

@@ -80,7 +80,7 @@ def select_stats(stats: str | Iterable[str]) -> list[str]:
         if stats == "NONE":
             return []
         stats = [stats]
-    chosen = [s for s in stats]
+    chosen = list(stats)
     unknown = set(chosen) - set(STATS)
     if unknown:
         raise ValueError(f"unknown statistics: {sorted(unknown)}")

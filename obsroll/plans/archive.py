@@ -75,7 +75,7 @@ def rollup_archive_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
-# Reference SQL (DuckDB) for the archive queries.
+# Expected-result SQL (DuckDB) for the archive queries.
 
 CURRENT_ARCHIVE_SQL = """
 WITH v AS (SELECT DISTINCT cid, "on", value, kafka_ts, systemOn FROM published_rollups),

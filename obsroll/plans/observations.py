@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsroll.functions.readings import parse_reading
-from obsroll.functions.windows import midpoint_ms, ms_to_timestamp, window_start_ms
+from obsroll.functions.windows import midpoint_ms, window_start_ms
 from obsroll.operators import filters, rollup
 from obsroll.schema import MAX_EPOCH_MS, NUMERIC_TYPE, OBSERVATION_FIELDS, SERVICE_NAME, UNIT_MS
 from obsroll.session import configure
@@ -160,11 +160,7 @@ def rollup_gaps(spark: SparkSession, base: str) -> DataFrame:
     return rollup.minute_gaps(_kept(spark, base))
 
 
-def window_start_timestamp(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_start", ms_to_timestamp(F.col("window_start_ms")))
-
-
-# Reference SQL (DuckDB, over the tables registered as views by name) stating
+# Expected-result SQL (DuckDB, over the tables registered as views by name) stating
 # what the queries above return; tests compare the queries with it.
 
 NUMERIC_TEXT_SQL = r"'^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$'"

@@ -23,7 +23,7 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return offsets.consumer_lag(read_commits(spark, base), records)
 
 
-# Reference SQL (DuckDB) for the position queries.
+# Expected-result SQL (DuckDB) for the position queries.
 
 NEWEST_COMMITS_SQL = """
 SELECT group_id, kafka_partition, arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset

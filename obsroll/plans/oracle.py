@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) by query name, for comparing the queries with."""
+"""Expected-result SQL (DuckDB) by query name, for comparing the queries with."""
 
 from obsroll.plans import archive, observations, offsets
 

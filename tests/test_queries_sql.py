@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -46,7 +46,7 @@ def tables(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_expected_sql(spark, tables, name):
     base, con = tables
     got = QUERIES[name](spark, base).toArrow()
     want = con.sql(ORACLE_SQL[name]).to_arrow_table()

@@ -1,4 +1,4 @@
-"""The topic queries agree with the record-at-a-time reference model on the
+"""The topic queries agree with the record-at-a-time record-at-a-time model on the
 real (dirty) export tables."""
 
 import math
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from obsroll.plans import stream, topic
-import topic_reference as ref
+import topic_model as ref
 
 
 def _close(a, b):

@@ -9,7 +9,7 @@ UNITS = {"minutes": 60000, "hours": 3600000}
 
 
 def brute_force_stream(records, delay_ms=0):
-    """Record-at-a-time reference: records are (order, time, [(cid, v), ...]) in arrival order."""
+    """Record-at-a-time model: records are (order, time, [(cid, v), ...]) in arrival order."""
     wm = None
     state, late = {}, []
     for order, t, rows in records:

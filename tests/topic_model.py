@@ -1,5 +1,5 @@
-"""A record-at-a-time Python model of the job over a topic export, used as the
-reference the Spark queries are tested against. It reads the export with
+"""A record-at-a-time Python model of the job over a topic export, that the
+Spark queries are tested against. It reads the export with
 pyarrow and follows the rules in plain loops, one record after another."""
 
 import json
