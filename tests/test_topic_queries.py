@@ -130,3 +130,24 @@ def test_quarantine_summary(spark, base, model):
     want = {r: (n, len({k for w, k in rows if w == r})) for r, n in Counter(w for w, _ in rows).items()}
     got = {r.reason: (r.n, r.records) for r in topic.quarantine_summary(spark, base).collect()}
     assert got == want
+
+
+def test_flatten_and_future_guard(spark, base, model):
+    got = {(r.kafka_partition, r.kafka_offset): (r.n_obs, r.is_array) for r in topic.flatten_messages(spark, base).collect()}
+    records = ref.load_records(f"{base}/metric_messages.parquet")
+    want = {}
+    for r in records:
+        parsed = ref.parse(r["payload"])
+        want[(r["kafka_partition"], r["kafka_offset"])] = (None, None) if parsed is None else (len(parsed[0]), parsed[1])
+    assert got == want
+    fut = sorted((r.kafka_partition, r.kafka_offset, r.obs_index, r.event_time_ms) for r in stream.future_guard(spark, base).collect())
+    want_fut = sorted((k[0], k[1], i, t) for k, t, obs in model for i, o, why in obs or []
+                      if ref.accepted(o, why) and t > stream.REPLAY_NOW_MS)
+    assert fut == want_fut
+
+
+def test_single_unit_streams(spark, base, model):
+    want, _, _ = ref.stream(model, stream.REPLAY_NOW_MS)
+    for fn, unit in ((stream.stream_minutes, "minutes"), (stream.stream_hours, "hours")):
+        got = {(r.out_cid, r.on_ms): r.v for r in fn(spark, base).collect()}
+        _same(got, {k: v for k, v in want.items() if k[0].endswith("." + unit)})
