@@ -47,6 +47,14 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their exact columns first and by rounded floats last, so
+    last-digit noise in a float does not misalign otherwise equal rows."""
+    exact = tuple(v for v in row if not isinstance(v, float))
+    approx = tuple(f"{v:.6g}" for v in row if isinstance(v, float))
+    return repr((exact, approx))
+
+
 def _columns(df) -> list[str]:
     return list(df.column_names) if hasattr(df, "column_names") else list(df.columns)
 
@@ -59,8 +67,8 @@ def compare_frames(got, want, rel: float = 1e-9) -> list[str]:
     if _columns(got) != _columns(want):
         problems.append(f"columns {_columns(got)} != {_columns(want)}")
         return problems
-    g = sorted(rows_of(got), key=repr)
-    w = sorted(rows_of(want), key=repr)
+    g = sorted(rows_of(got), key=_sort_key)
+    w = sorted(rows_of(want), key=_sort_key)
     if len(g) != len(w):
         problems.append(f"row count {len(g)} != {len(w)}")
     bad = 0
