@@ -29,6 +29,7 @@ from obsroll.streaming.job import (
     read_late,
     read_quarantine,
     read_results,
+    start_job,
     start_rejects_stream,
     start_topic_stream,
 )
@@ -73,9 +74,13 @@ def live_results(spark: SparkSession, base: str, settings: StreamSettings, name:
 
 
 def downsample_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The streaming job with a zero-delay watermark: both units."""
-    settings = StreamSettings(now_ms=REPLAY_NOW_MS)
-    return live_results(spark, base, settings, "downsample_stream").select(*RESULT_COLUMNS)
+    """The streaming job with a zero-delay watermark, both units, and its
+    quarantine as a second streaming query on the same records."""
+    stream, out_dir = _topic_stream(spark, base, "downsample_stream")
+    for query in start_job(stream, out_dir, StreamSettings(now_ms=REPLAY_NOW_MS)):
+        query.awaitTermination()
+    published = rollup.derived_rows(rollup.to_long(read_results(spark, out_dir)), SERVICE_NAME)
+    return published.select(*RESULT_COLUMNS)
 
 
 def downsample_stream_delayed(spark: SparkSession, base: str) -> DataFrame:

@@ -78,3 +78,15 @@ def test_exported_copies_count_once(spark):
 def test_observation_frame_round_trip_of_events_style_rows(spark):
     frame = obs_frame(spark, [obs(sec=1, value="1.0")])
     assert msg.encode(frame).count() == 1
+
+
+def test_landing_twice_adds_no_row(spark, workdir):
+    from obsroll.plans.topic import LANDED_SCHEMA, land
+
+    body = json.dumps([{"cid": "a", "on": T0, "value": "1", "dataType": "Number"},
+                       {"cid": "b", "on": T0 + 86_400_000, "value": "x", "dataType": "Number"}])
+    flat = msg.decode(records_frame(spark, [body, "{bad"]))
+    land(flat, f"{workdir}/landed")
+    land(flat, f"{workdir}/landed")
+    got = spark.read.schema(LANDED_SCHEMA).parquet(f"{workdir}/landed").collect()
+    assert sorted((r.cid, str(r.event_date), r.reason) for r in got) == [("a", "2024-01-01", None), ("b", "2024-01-02", "bad_number")]
