@@ -13,9 +13,15 @@ def window_start_ms(on_ms: Column, duration_ms: int, offset_ms: int = 0) -> Colu
 
     Integer arithmetic with ``pmod`` rounds toward minus infinity, so times
     before 1970 fall into the right window and large times lose no precision.
+    A time so close to the 64-bit limits that its window start overflows
+    gives null instead of failing the job.
     """
-    shifted = on_ms - F.lit(offset_ms) if offset_ms else on_ms
-    return shifted - F.pmod(shifted, F.lit(duration_ms).cast("long")) + F.lit(offset_ms)
+    d = F.lit(duration_ms).cast("long")
+    if not offset_ms:
+        return F.try_subtract(on_ms, F.pmod(on_ms, d))
+    off = F.lit(offset_ms).cast("long")
+    shifted = F.try_subtract(on_ms, off)
+    return F.try_add(F.try_subtract(shifted, F.pmod(shifted, d)), off)
 
 
 def midpoint_ms(start_ms: Column, unit: Column) -> Column:

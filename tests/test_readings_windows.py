@@ -49,3 +49,10 @@ def test_offset_hours(spark):
     ).first()
     assert row.h == 1595890800000
     assert row.o == 1595889000000
+
+
+def test_extreme_times_do_not_fail(spark):
+    df = spark.createDataFrame([(-9223372036854775808,), (9223372036854775807,)], "on long")
+    got = df.select(window_start_ms(F.col("on"), 60000).alias("m")).collect()
+    assert got[0].m is None
+    assert got[1].m == 9223372036854775807 - 9223372036854775807 % 60000
