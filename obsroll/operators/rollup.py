@@ -130,12 +130,22 @@ def report(long: DataFrame) -> DataFrame:
     )
 
 
+def metadata_struct() -> Column:
+    """The descriptive fields copied onto results: account, location, tags, type."""
+    return F.struct("aid", "loc", "attributes", "dataType")
+
+
+def metadata_order(time_col: str = "on") -> Column:
+    """Which row's fields a window carries: the earliest, ties broken by the
+    fields' JSON text so that reruns publish the same metadata."""
+    return F.struct(F.col(time_col).alias("on"), F.to_json(metadata_struct()).alias("text"))
+
+
 def metadata_aggs(time_col: str = "on") -> list[Column]:
     """Descriptive fields of each window, all from its earliest row."""
-    meta = F.struct("aid", "loc", "attributes", "dataType")
     return [
         F.min(time_col).alias("first_on"),
-        F.min_by(meta, F.col(time_col)).alias("meta"),
+        F.min_by(metadata_struct(), metadata_order(time_col)).alias("meta"),
     ]
 
 

@@ -31,9 +31,9 @@ def downsample_observations(spark: SparkSession, observations: DataFrame, out_di
     """The batch job: derived minute and hour series from landed observations,
     published as observation records keyed by the derived id into ``out_dir``.
     Returns the result rows, read back from the written table."""
-    long = derived_long(observations)
+    long = derived_long(observations, with_metadata=True)
     table_dir = f"{out_dir}/results"
-    long.select(*RESULT_COLUMNS, "value").write.mode("overwrite").parquet(table_dir)
+    long.select(*RESULT_COLUMNS, "value", "meta").write.mode("overwrite").parquet(table_dir)
     written = spark.read.parquet(table_dir)
     write_results(written, f"{out_dir}/messages")
     return written.select(*RESULT_COLUMNS)

@@ -114,9 +114,11 @@ def land_observations(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def batch_results(accepted: DataFrame, time_col: str, service: str = SERVICE_NAME) -> DataFrame:
-    """Derived rows of accepted observations, windowed by ``time_col``."""
-    wide = rollup.rollup_wide(accepted, time_col=time_col)
+def batch_results(accepted: DataFrame, time_col: str, service: str = SERVICE_NAME, with_metadata: bool = False) -> DataFrame:
+    """Derived rows of accepted observations, windowed by ``time_col``; with
+    ``with_metadata`` also the ``meta`` of each window's earliest observation."""
+    extra = [rollup.metadata_aggs("on")[1]] if with_metadata else None
+    wide = rollup.rollup_wide(accepted, time_col=time_col, extra_aggs=extra)
     return rollup.derived_rows(rollup.to_long(wide), service)
 
 
@@ -130,8 +132,8 @@ def downsample_messages(spark: SparkSession, records: DataFrame, out_dir: str, t
     parsed = parsed.select(*msg.RECORD_KEY, "payload_text", "obs", "event_time_ms").checkpoint(eager=True)
     rejects(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     accepted = intake.accepted_observations(msg.flatten(parsed))
-    long = batch_results(accepted, time_col)
-    long.select(*RESULT_COLUMNS, "value").write.mode("overwrite").parquet(f"{out_dir}/results")
+    long = batch_results(accepted, time_col, with_metadata=True)
+    long.select(*RESULT_COLUMNS, "value", "meta").write.mode("overwrite").parquet(f"{out_dir}/results")
     written = spark.read.parquet(f"{out_dir}/results")
     write_results(written, f"{out_dir}/topic")
     return written.select(*RESULT_COLUMNS)
