@@ -136,9 +136,20 @@ def metadata_struct() -> Column:
 
 
 def metadata_order(time_col: str = "on") -> Column:
-    """Which row's fields a window carries: the earliest, ties broken by the
-    fields' JSON text so that reruns publish the same metadata."""
-    return F.struct(F.col(time_col).alias("on"), F.to_json(metadata_struct()).alias("text"))
+    """Which row's fields a window carries: the earliest; ties are broken by
+    the account, the type and a 64-bit hash of location and tags, so that
+    reruns publish the same metadata without serialising every row."""
+    fields_hash = F.xxhash64(
+        F.coalesce(F.col("loc"), F.array().cast("array<double>")),
+        F.coalesce(F.map_keys("attributes"), F.array().cast("array<string>")),
+        F.coalesce(F.map_values("attributes"), F.array().cast("array<string>")),
+    )
+    return F.struct(
+        F.col(time_col).alias("on"),
+        F.coalesce(F.col("aid"), F.lit("")).alias("aid"),
+        F.coalesce(F.col("dataType"), F.lit("")).alias("type"),
+        fields_hash.alias("hash"),
+    )
 
 
 def metadata_aggs(time_col: str = "on") -> list[Column]:
