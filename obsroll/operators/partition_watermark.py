@@ -43,25 +43,50 @@ def slowest_partition_scan(
 
     Rows pass through pandas, where a NaN double turns into null: carry such
     values as text and parse them after the scan."""
+    return slowest_partition_scan_from(rows, order_cols, partition_col, time_col, advance_col, slices)[0]
+
+
+def slowest_partition_scan_from(
+    rows: DataFrame,
+    order_cols: list[str],
+    partition_col: str,
+    time_col: str,
+    advance_col: str,
+    slices: int | None = None,
+    initial_marks: dict | None = None,
+) -> tuple[DataFrame, dict]:
+    """:func:`slowest_partition_scan` continuing from earlier partition
+    watermarks (``{partition: ms or None}``, as a stream carries them from one
+    micro-batch to the next). Also returns the watermarks after the last row."""
+    initial_marks = initial_marks or {}
     spark = rows.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     ranged = rows.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
-    partitions = sorted(r[0] for r in rows.select(partition_col).distinct().collect())
+    partitions = sorted({r[0] for r in rows.select(partition_col).distinct().collect()} | set(initial_marks))
     moves = ranged.where(F.col(advance_col))
     maxima = moves.groupBy("_slice", partition_col).agg(F.max(time_col).alias("m"))
     if maxima.count() > MAX_CARRY_ROWS:
         raise ValueError("too many (slice, partition) pairs for the partition watermark carry table")
     pos = {p: i for i, p in enumerate(partitions)}
     table = np.full((n + 1, len(partitions)), NONE, dtype=np.int64)
+    for p, mark in initial_marks.items():
+        if mark is not None:
+            table[0, pos[p]] = mark
     for r in maxima.collect():
         table[r["_slice"] + 1, pos[r[partition_col]]] = r["m"]
     carry_in = np.maximum.accumulate(table, axis=0)  # row s: watermarks in force at the start of slice s
     final = int(carry_in[-1].min()) if len(partitions) else NONE
     final_ms = None if final == NONE else final
 
-    out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField("wm_through_ms", T.LongType())])
+    # Rows cross into pandas in arrival order. Nullable 64-bit columns would
+    # become float64 there (losing digits), so they cross as text and the
+    # scan time as a non-null long.
+    ordered = ranged.sortWithinPartitions(*order_cols).withColumn("_t", F.coalesce(F.col(time_col), F.lit(NONE)))
+    long_cols = [f.name for f in ordered.schema.fields if isinstance(f.dataType, T.LongType) and f.name != "_t"]
+    as_text = ordered.select(*[F.col(c).cast("string").alias(c) if c in long_cols else F.col(c) for c in ordered.columns])
+    out_schema = T.StructType(list(as_text.schema.fields) + [T.StructField("wm_through_ms", T.LongType())])
 
     def sweep(batches):
         state = None
@@ -73,8 +98,8 @@ def slowest_partition_scan(
             if state is None:
                 state = carry_in[int(pdf["_slice"].iloc[0])].copy()
             cols = pdf[partition_col].map(pos).to_numpy()
-            moves_here = pdf[advance_col].fillna(False).to_numpy(dtype=bool) & pdf[time_col].notna().to_numpy()
-            times = pdf[time_col].fillna(NONE).to_numpy(dtype=np.int64)
+            times = pdf["_t"].to_numpy(dtype=np.int64)
+            moves_here = pdf[advance_col].fillna(False).to_numpy(dtype=bool) & (times != NONE)
             marks = np.empty(len(pdf), dtype=np.int64)
             for lo in range(0, len(pdf), chunk):
                 hi = min(lo + chunk, len(pdf))
@@ -88,5 +113,7 @@ def slowest_partition_scan(
             yield pdf
 
     # Each slice is one task; rows arrive sorted by the range bounds' order.
-    swept = ranged.sortWithinPartitions(*order_cols).mapInPandas(sweep, out_schema)
-    return swept.withColumn("wm_final_ms", F.lit(final_ms).cast("long")).drop("_slice")
+    swept = as_text.mapInPandas(sweep, out_schema)
+    swept = swept.select(*[F.col(c).cast("long").alias(c) if c in long_cols else F.col(c) for c in swept.columns]).drop("_t")
+    final_marks = {p: (None if carry_in[-1][pos[p]] == NONE else int(carry_in[-1][pos[p]])) for p in partitions}
+    return swept.withColumn("wm_final_ms", F.lit(final_ms).cast("long")).drop("_slice"), final_marks

@@ -107,11 +107,20 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     return read_late(spark, out_dir).select(*RECORD_KEY, "obs_index", "unit", "cid", "event_time_ms", "window_start_ms")
 
 
-def partition_watermark_parity(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
+def partition_watermark_parity(spark: SparkSession, base: str) -> DataFrame:
     """The streaming job with one watermark per topic partition, the slowest
     governing: every decodable record dated no later than the clock moves its
     partition's watermark (also non-numeric and own-output records), so a
     lagging partition loses no rows."""
+    configure(spark)
+    # The topic's partitions, as a Kafka consumer learns them from the topic's metadata.
+    partitions = sorted(r[0] for r in spark.read.parquet(table_path(base, "metric_messages")).select("kafka_partition").distinct().collect())
+    settings = StreamSettings(now_ms=REPLAY_NOW_MS, partition_watermarks=True, partitions=partitions)
+    return live_results(spark, base, settings, "partition_watermark_parity").select(*RESULT_COLUMNS)
+
+
+def replay_partition_watermark(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
+    """:func:`partition_watermark_parity` computed in batch from the export."""
     flat = decoded(spark, base, keep=RECORD_KEY + ["kafka_ts"])
     moves = F.col("event_time_ms").isNotNull() & (F.col("event_time_ms") <= F.lit(now_ms))
     ok = intake.summarisable(F.col("cid"), F.col("dataType"), F.col("reason"), SERVICE_NAME) & moves

@@ -151,3 +151,8 @@ def test_single_unit_streams(spark, base, model):
     for fn, unit in ((stream.stream_minutes, "minutes"), (stream.stream_hours, "hours")):
         got = {(r.out_cid, r.on_ms): r.v for r in fn(spark, base).collect()}
         _same(got, {k: v for k, v in want.items() if k[0].endswith("." + unit)})
+
+
+def test_partition_watermark_replay_equals_live(spark, base):
+    _same({(r.out_cid, r.on_ms): r.v for r in stream.replay_partition_watermark(spark, base).collect()},
+          {(r.out_cid, r.on_ms): r.v for r in stream.partition_watermark_parity(spark, base).collect()})
