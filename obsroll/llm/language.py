@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsroll.llm.arrow import add_columns
+from obsroll.llm.saved import saved
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
@@ -75,7 +76,8 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_rows
     language or without letters teach nothing.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").count()
+    # As a small table, so that joining it moves no text.
+    sizes = saved(rows.groupBy("lang").count(), "languages")
     part = F.lit(float(sample_rows)) / max(1, sizes.count())
     draw = (F.xxhash64("text", F.lit(7)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
     sample = rows.join(sizes, "lang").where(draw * F.col("count") < part).limit(2 * sample_rows).select("lang", "text")
