@@ -133,5 +133,6 @@ def contained_items(
 def without_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """The rows of ``docs`` whose text contains none of ``items``, with the columns of ``docs``."""
     found = contained_items(docs, items, doc_id=doc_id, text=text, **how)
-    leaked = found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    # As a table of known size, so that Spark can send a small one to the documents instead of sorting both.
+    leaked = saved(found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct(), "leaks")
     return docs.join(leaked, docs[doc_id].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text]) == F.col("__hash")), "left_anti")
