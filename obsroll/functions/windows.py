@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from obsroll.schema import MAX_EPOCH_MS, UNIT_MS
 
 
+def in_time_range(ms: Column) -> Column:
+    """Whether epoch milliseconds are within Spark's timestamp range. No value, however extreme, overflows."""
+    return ms.between(F.lit(-MAX_EPOCH_MS), F.lit(MAX_EPOCH_MS))
+
+
 def window_start_ms(on_ms: Column, duration_ms: int, offset_ms: int = 0) -> Column:
     """Start of the window holding ``on_ms``: floor((on - offset) / d) * d + offset.
 
@@ -29,7 +34,7 @@ def midpoint_ms(start_ms: Column, unit: Column) -> Column:
     half = F.when(unit == F.lit("minutes"), F.lit(UNIT_MS["minutes"] // 2)).otherwise(
         F.lit(UNIT_MS["hours"] // 2)
     )
-    return start_ms + half
+    return F.try_add(start_ms, half)
 
 
 def duration_ms(unit: Column) -> Column:
@@ -38,7 +43,7 @@ def duration_ms(unit: Column) -> Column:
 
 def ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; null outside Spark's timestamp range."""
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(in_time_range(ms), F.timestamp_millis(ms))
 
 
 def unit_windows(on_ms: Column, hour_offset_ms: int = 0) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsroll.functions.readings import parse_reading
 from obsroll.functions.series import has_service_tag
-from obsroll.schema import MAX_EPOCH_MS, NUMERIC_TYPE, SERVICE_NAME
+from obsroll.schema import NUMERIC_TYPE, SERVICE_NAME
 
 
 def drop_derived(observations: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
@@ -25,7 +25,7 @@ def numeric_only(observations: DataFrame) -> DataFrame:
 
 def rollup_input(observations: DataFrame, service: str = SERVICE_NAME, time_col: str = "on") -> DataFrame:
     """The rows that are summarised: raw (not own output), numeric, timed and
-    readable. Adds ``v``. Times outside Spark's timestamp range are left out."""
+    readable. Adds ``v``. Far times stay: windows are integers."""
     rows = numeric_only(drop_derived(observations, service))
     t = F.col(time_col)
-    return rows.where(t.isNotNull() & (F.abs(t) <= F.lit(MAX_EPOCH_MS)) & F.col("v").isNotNull())
+    return rows.where(t.isNotNull() & F.col("v").isNotNull())

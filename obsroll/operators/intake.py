@@ -23,7 +23,7 @@ def summarisable(cid: Column, data_type: Column, reason: Column, service: str =
     return reason.isNull() & ~has_service_tag(cid, service) & (data_type == F.lit(NUMERIC_TYPE))
 
 
-def accepted_observations(flat: DataFrame, service: str = SERVICE_NAME, now_ms: int | None = None) -> DataFrame:
+def accepted_observations(flat: DataFrame, service: str = SERVICE_NAME, now_ms: int | Column | None = None) -> DataFrame:
     """Decoded observations the rollup summarises, with ``v``.
 
     With ``now_ms``, rows whose record event time is after it are left out
@@ -35,7 +35,7 @@ def accepted_observations(flat: DataFrame, service: str = SERVICE_NAME, now_ms:
     return rows.withColumn("v", parse_reading(F.col("value")))
 
 
-def future_rows(flat: DataFrame, now_ms: int, service: str = SERVICE_NAME) -> DataFrame:
+def future_rows(flat: DataFrame, now_ms: int | Column, service: str = SERVICE_NAME) -> DataFrame:
     """Summarisable observations dated after ``now_ms``, with reason ``future``."""
     rows = flat.where(summarisable(F.col("cid"), F.col("dataType"), F.col("reason"), service))
     return rows.where(F.col("event_time_ms") > F.lit(now_ms)).withColumn("reason", F.lit(FUTURE_REASON))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsroll.functions.readings import parse_reading
 from obsroll.functions.windows import midpoint_ms, window_start_ms
 from obsroll.operators import filters, rollup
-from obsroll.schema import MAX_EPOCH_MS, NUMERIC_TYPE, OBSERVATION_FIELDS, SERVICE_NAME, UNIT_MS
+from obsroll.schema import NUMERIC_TYPE, OBSERVATION_FIELDS, SERVICE_NAME, UNIT_MS
 from obsroll.session import configure
 from obsroll.sources.messages import encode
 from obsroll.sources.tables import read_observations
@@ -83,7 +83,7 @@ def window_contents(spark: SparkSession, base: str) -> DataFrame:
     readings masked."""
     configure(spark)
     obs = filters.drop_derived(read_observations(spark, base), SERVICE_NAME)
-    obs = obs.where(F.col("on").isNotNull() & (F.abs(F.col("on")) <= F.lit(MAX_EPOCH_MS)))
+    obs = obs.where(F.col("on").isNotNull())
     contents = rollup.window_contents(obs)
     return rollup.with_window_timestamp(contents).select("cid", "unit", "window_start", "size", "readings")
 

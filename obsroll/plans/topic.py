@@ -3,6 +3,7 @@ quarantine, landing and the whole downsampling job in batch."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,24 +86,22 @@ LANDED_SCHEMA = T.StructType(
 
 
 def land(flat: DataFrame, out_dir: str) -> None:
-    """Write decoded observations partitioned by the UTC date of ``on``.
+    """Add decoded observations to the table in ``out_dir``, partitioned by the UTC date of ``on``.
 
-    Only the partitions present in this batch are replaced (dynamic partition
-    overwrite) and records are unique by position, so rerunning the same
-    input adds no row twice.
+    Observations that the table has already, by record position and place in
+    the record, are left out: running a batch again adds nothing, and what
+    other batches landed on the same days stays.
     """
     spark = flat.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    landed = flat.withColumn("event_date", F.to_date(ms_to_timestamp(F.col("on"))))
-    # No shuffle by date: a busy day would land in one task. Each task writes
-    # its rows, grouped by date, into the date folders it touches.
-    (
-        landed.select(*[f.name for f in LANDED_SCHEMA.fields])
-        .sortWithinPartitions("event_date")
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(out_dir)
-    )
+    landed = flat.withColumn("event_date", F.to_date(ms_to_timestamp(F.col("on")))).select(*[f.name for f in LANDED_SCHEMA.fields])
+    key = ["kafka_partition", "kafka_offset", "obs_index"]
+    try:
+        landed = landed.join(spark.read.schema(LANDED_SCHEMA).parquet(out_dir).select(*key), key, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    # Few files per date, while a busy date is still split over tasks.
+    landed.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(out_dir)
 
 
 def land_observations(spark: SparkSession, base: str) -> DataFrame:

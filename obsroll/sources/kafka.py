@@ -7,6 +7,9 @@ classpath where they run.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def kafka_reader_options(bootstrap_servers: str, topic: str, starting_offsets: s
         "startingOffsets": starting_offsets,
         "kafka.isolation.level": "read_committed",
         "includeHeaders": "false",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 
@@ -39,18 +42,24 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
     )
 
 
-def kafka_writer_options(bootstrap_servers: str, topic: str, checkpoint: str) -> dict[str, str]:
-    if not bootstrap_servers or not topic or not checkpoint:
-        raise ValueError("bootstrap servers, topic and checkpoint location are required")
-    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "checkpointLocation": checkpoint}
+def kafka_writer_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    if not bootstrap_servers or not topic:
+        raise ValueError("bootstrap servers and topic are required")
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
 
 
-def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    """Publish (msg_key, payload) messages to the topic in append mode (at least once)."""
-    out = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-    return (
-        out.writeStream.format("kafka")
-        .options(**kafka_writer_options(bootstrap_servers, topic, checkpoint))
-        .outputMode("append")
-        .start()
-    )
+def kafka_publisher(bootstrap_servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """A function that appends a batch of (msg_key, payload) messages to the topic, for the live job's ``publish``."""
+    options = kafka_writer_options(bootstrap_servers, topic)
+
+    def publish(messages: DataFrame) -> None:
+        out = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        out.write.format("kafka").options(**options).save()
+
+    return publish
+
+
+def starting_offsets(positions: DataFrame, topic: str) -> str:
+    """``startingOffsets`` text that starts each partition at its ``start_offset`` (one row per partition)."""
+    rows = positions.select("kafka_partition", "start_offset").collect()
+    return json.dumps({topic: {str(r["kafka_partition"]): r["start_offset"] for r in sorted(rows)}})

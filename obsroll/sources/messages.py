@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsroll.functions.windows import in_time_range
 from obsroll.functions.readings import parse_reading
 from obsroll.schema import (
-    MAX_EPOCH_MS,
     NUMERIC_TYPE,
     OBSERVATION_FIELDS,
     RAW_PAYLOAD_SCHEMA,
@@ -40,7 +40,7 @@ def _integer_ms(text: Column) -> Column:
 def _valid_ms(text: Column) -> Column:
     """An event time Spark can window: integer and |on| within the timestamp range."""
     ms = _integer_ms(text)
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), ms)
+    return F.when(in_time_range(ms), ms)
 
 
 def parse_records(records: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -96,7 +96,7 @@ def reject_reason(o: Column) -> Column:
     on_int = _integer_ms(o["on"])
     return (
         F.when(o["on"].isNull(), F.lit("missing_on"))
-        .when(on_int.isNull() | (F.abs(on_int) > F.lit(MAX_EPOCH_MS)), F.lit("bad_on"))
+        .when(on_int.isNull() | ~in_time_range(on_int), F.lit("bad_on"))
         .when(o["cid"].isNull(), F.lit("missing_cid"))
         .when((o["dataType"] == F.lit(NUMERIC_TYPE)) & parse_reading(o["value"]).isNull(), F.lit("bad_number"))
     )

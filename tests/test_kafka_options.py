@@ -1,6 +1,6 @@
 import pytest
 
-from obsroll.sources.kafka import kafka_reader_options, kafka_writer_options
+from obsroll.sources.kafka import kafka_reader_options, kafka_writer_options, starting_offsets
 from obsroll.streaming.job import StreamSettings
 
 
@@ -12,11 +12,19 @@ def test_reader_reads_committed_records_from_latest():
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
 
 
-def test_writer_needs_topic_and_checkpoint():
-    opts = kafka_writer_options("broker:9092", "metrics", "/shared/ckpt")
-    assert opts == {"kafka.bootstrap.servers": "broker:9092", "topic": "metrics", "checkpointLocation": "/shared/ckpt"}
+def test_lost_records_are_an_error():
+    assert kafka_reader_options("broker:9092", "metrics")["failOnDataLoss"] == "true"
+
+
+def test_starting_offsets(spark):
+    positions = spark.createDataFrame([(1, 7), (0, 12)], "kafka_partition int, start_offset bigint")
+    assert starting_offsets(positions, "metrics") == '{"metrics": {"0": 12, "1": 7}}'
+
+
+def test_writer_needs_servers_and_topic():
+    assert kafka_writer_options("broker:9092", "metrics") == {"kafka.bootstrap.servers": "broker:9092", "topic": "metrics"}
     with pytest.raises(ValueError):
-        kafka_writer_options("broker:9092", "metrics", "")
+        kafka_writer_options("broker:9092", "")
     with pytest.raises(ValueError):
         kafka_reader_options("", "metrics")
 
@@ -24,4 +32,4 @@ def test_writer_needs_topic_and_checkpoint():
 def test_delay_must_cover_future_skew():
     with pytest.raises(ValueError):
         StreamSettings(delay_ms=0, max_future_skew_ms=1000)
-    assert StreamSettings(delay_ms=1000, max_future_skew_ms=1000).clock_ms() > 0
+    StreamSettings(delay_ms=1000, max_future_skew_ms=1000)

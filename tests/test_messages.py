@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from obsroll.plans.topic import LANDED_SCHEMA, land
 from obsroll.sources import messages as msg
 from obsroll.sources.messages import rejects
 from helpers import T0, obs, obs_frame, records_frame
@@ -81,7 +82,6 @@ def test_observation_frame_round_trip_of_events_style_rows(spark):
 
 
 def test_landing_twice_adds_no_row(spark, workdir):
-    from obsroll.plans.topic import LANDED_SCHEMA, land
 
     body = json.dumps([{"cid": "a", "on": T0, "value": "1", "dataType": "Number"},
                        {"cid": "b", "on": T0 + 86_400_000, "value": "x", "dataType": "Number"}])
@@ -90,3 +90,20 @@ def test_landing_twice_adds_no_row(spark, workdir):
     land(flat, f"{workdir}/landed")
     got = spark.read.schema(LANDED_SCHEMA).parquet(f"{workdir}/landed").collect()
     assert sorted((r.cid, str(r.event_date), r.reason) for r in got) == [("a", "2024-01-01", None), ("b", "2024-01-02", "bad_number")]
+
+
+def test_landing_another_batch_of_the_same_day_keeps_the_first(spark, workdir):
+    body = json.dumps({"cid": "a", "on": T0, "value": "1", "dataType": "Number"})
+    for offset in (0, 1, 0):
+        land(msg.decode(records_frame(spark, [body], start_offset=offset)), f"{workdir}/landed")
+    got = spark.read.schema(LANDED_SCHEMA).parquet(f"{workdir}/landed").collect()
+    assert sorted(r.kafka_offset for r in got) == [0, 1]
+
+
+def test_every_time_is_decoded_or_rejected_without_an_error(spark):
+    times = [-(2**63), 2**63 - 1, 10**16, T0]
+    bodies = [json.dumps({"cid": "a", "on": t, "value": "1", "dataType": "Number"}) for t in times]
+    parsed = msg.parse_records(records_frame(spark, bodies))
+    assert [r.on for r in msg.flatten(parsed).orderBy("kafka_offset").collect()] == times
+    assert [r.event_time_ms for r in parsed.orderBy("kafka_offset").collect()] == [None, None, None, T0]
+    assert [r.reason for r in msg.rejects(parsed).collect()] == ["bad_on"] * 3
