@@ -78,7 +78,7 @@ def link_replies(
     parents = runs.where("level > 0").join(said, ["conv", "hash"]).where("said_at < at").groupBy("message_id").agg(best.alias("reply_to"))
     place = _depths(rows.select("message_id").join(saved(parents, "replies"), "message_id", "left"))
     own = F.filter(passages(F.col(text)), lambda x: x["level"] == 0)
-    clean = F.trim(F.array_join(F.transform(own, lambda x: x["text"]), "\n"))
+    clean = F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+$", "")
     return rows.withColumn(text, clean).join(place, "message_id").select(*names, "message_id", "reply_to", "thread", "depth")
 
 
