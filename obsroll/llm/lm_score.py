@@ -114,23 +114,28 @@ def build_trie(block: Block, counts: list[np.ndarray], tokens: int, types: int,
     node, count = at, counts[0].astype(np.float64)
     for k in range(2, block.order + 1):
         hashes, last = block.ngrams(k)
-        context = node[last - 1]
-        keys, first, here = np.unique(trie.key(context, at[last]), return_index=True, return_inverse=True)
-        corpus = counts[k - 1][np.searchsorted(np.unique(hashes), hashes[first])]
-        shorter = probability[node[last[first]]]
-        above = count[context[first]]
-        probability = (corpus + prior * shorter) / (above + prior)
-        trie.add_level(keys)
+        _, distinct = np.unique(hashes, return_inverse=True)  # in the order of ``counts``
+        example = np.zeros(len(counts[k - 1]), np.int64)
+        example[distinct] = last
+        context = node[example - 1]
+        keys = trie.key(context, at[example])
+        order = np.argsort(keys)
+        corpus = counts[k - 1].astype(np.float64)
+        shorter = probability[node[example]]
+        probability = ((corpus + prior * shorter) / (count[context] + prior))[order]
+        trie.add_level(keys[order])
         trie.log_probability.append(Quantised(np.log10(probability)))
         # Positions without a full context keep no node; they are never a context on the next level.
         node = np.zeros(len(block.tokens), np.int64)
-        node[last] = here
-        count = corpus.astype(np.float64)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        node[last] = rank[distinct]
+        count = corpus[order]
     return trie
 
 
-def score_tokens(trie: Trie, block: Block) -> np.ndarray:
-    """log10 probability of every token after as much context as the model and the text have."""
+def score_tokens(trie: Trie, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's word, and its log10 probability after as much context as the model and the text have."""
     word = trie.word(block.tokens)
     node, score = word, trie.log_probability[0][word]
     for level in range(1, block.order):
@@ -139,7 +144,7 @@ def score_tokens(trie: Trie, block: Block) -> np.ndarray:
         score[last] = trie.log_probability[level][found]
         node = np.zeros(len(word), np.int64)
         node[last] = found
-    return score
+    return word, score
 
 
 def score_texts(
@@ -179,14 +184,15 @@ def score_texts(
         counts = [np.frombuffer(b"".join(r["counts"] for r in said if r["k"] == k), np.uint32) for k in range(1, order + 1)]
         block = Block(texts, WordHashes(), order)
         trie = build_trie(block, counts, tokens, types, prior)
-        known = counts[0][trie.word(block.tokens)]
+        word, score = score_tokens(trie, block)
+        known = counts[0][word]
         base = np.log10((known + 1.0) / (tokens + types + 1.0))
         total = lambda values: np.bincount(block.document, weights=values, minlength=len(texts))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.concat_arrays(ids), pa.array(held, pa.bool_()), pa.array(block.lengths),
                 pa.array(total(known > 0).astype(np.int64)), pa.array(np.full(len(texts), tokens, np.int64)),
-                pa.array(total(base)), pa.array(total(score_tokens(trie, block))),
+                pa.array(total(base)), pa.array(total(score)),
             ],
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )

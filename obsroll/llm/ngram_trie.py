@@ -6,6 +6,8 @@ import mmap
 
 import numpy as np
 
+# Members with equal high bits that a search steps through before it halves the rest.
+SHORT_STEPS = 3
 _HALVES = [np.uint64(w) for w in (32, 16, 8, 4, 2, 1)]
 
 
@@ -34,7 +36,8 @@ class EliasFano:
         self.low_mask = (np.uint64(1) << self.low_bits) - np.uint64(1)
         self.low = _mapped((values & self.low_mask).astype(kind))
         high = (values >> self.low_bits).astype(np.int64)
-        bits = np.zeros((len(values) + (int(high[-1]) if len(high) else 0) + 2 + 63) // 64 * 64, np.uint8)
+        self.last_high = int(high[-1]) if len(high) else 0
+        bits = np.zeros((len(values) + self.last_high + 3 + 63) // 64 * 64, np.uint8)
         bits[high + np.arange(len(high))] = 1
         zeros = (~np.packbits(bits, bitorder="little").view("<u8")).astype(np.uint64)
         self.zeros = _mapped(zeros)
@@ -56,16 +59,26 @@ class EliasFano:
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """Index of the first member that is not below each value."""
-        high = (values >> self.low_bits).astype(np.int64)
+        high = np.minimum((values >> self.low_bits).astype(np.int64), self.last_high + 1)
         low = values & self.low_mask
-        start = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        end = self._zero(high) - high
-        while (open_ := start < end).any():
+        found = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
+        # Few members share their high bits as a rule: step through them.
+        open_ = np.arange(len(values))
+        for _ in range(SHORT_STEPS):
+            at = found[open_] + high[open_]
+            one = (self.zeros[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 0
+            open_ = open_[one]
+            open_ = open_[self.low[found[open_]] < low[open_]]
+            found[open_] += 1
+        # Where many do, halve the rest.
+        start, end, low = found[open_], self._zero(high[open_]) - high[open_], low[open_]
+        while (wide := start < end).any():
             middle = (start + end) // 2
-            less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
+            less = wide & (self.low[np.minimum(middle, self.size - 1)] < low)
             start = np.where(less, middle + 1, start)
-            end = np.where(open_ & ~less, middle, end)
-        return start
+            end = np.where(wide & ~less, middle, end)
+        found[open_] = start
+        return found
 
 
 class Quantised:
