@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsroll.functions.windows import in_time_range
 from obsroll.functions.readings import parse_reading
@@ -22,6 +23,11 @@ from obsroll.schema import (
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
+# Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A number under "value", up to what ends it. A quote inside a JSON string has a backslash before it.
+VALUE_NUMBER = r'(?<!\\)("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per record (partition, offset); exported copies count once."""
@@ -43,6 +49,26 @@ def _valid_ms(text: Column) -> Column:
     return F.when(in_time_range(ms), ms)
 
 
+def _sealed(text: Column, lead: Column) -> Column:
+    """A payload as the first item of a JSON list whose second item holds the payload's hash.
+
+    Spark's reader stops after the first JSON value and ignores what follows.
+    In this list, any text after the payload's own value changes the number of
+    items or hides the hash. Numbers under ``value`` are quoted, to keep their
+    digits as sent.
+    """
+    kept = F.regexp_replace(text, VALUE_NUMBER, '$1"$2"')
+    items = F.when(lead == F.lit("{"), F.concat(F.lit("["), kept, F.lit("]"))).otherwise(kept)
+    return F.concat(F.lit("["), items, F.lit(',[{"cid":"'), F.xxhash64(text).cast("string"), F.lit('"}]]'))
+
+
+def _unsealed(read: Column, text: Column, lead: Column) -> Column:
+    """The observations in a list made by :func:`_sealed`; null if the payload was not one JSON object or array."""
+    first, seal = F.get(read, F.lit(0)), F.get(F.get(read, F.lit(1)), F.lit(0))["cid"]
+    whole = (F.size(read) == 2) & (seal == F.xxhash64(text).cast("string")) & ((lead == F.lit("[")) | (F.size(first) == 1))
+    return F.when(whole, first)
+
+
 def parse_records(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Parse each record's payload, keeping every input column.
 
@@ -58,14 +84,15 @@ def parse_records(records: DataFrame, payload_col: str = "payload") -> DataFrame
         "_lead", F.regexp_extract(F.col("payload_text"), r"^\s*(.)", 1)
     )
     utf8_ok = F.is_valid_utf8(F.col("payload_text"))
-    arr = F.from_json(F.col("payload_text"), RAW_PAYLOAD_SCHEMA)
+    read = F.from_json(_sealed(F.col("payload_text"), F.col("_lead")), T.ArrayType(RAW_PAYLOAD_SCHEMA), STRICT_JSON)
     # The always-true test on spark_partition_id() makes the parse
     # nondeterministic in Catalyst's eyes, so filters written after it (and
     # the one Spark infers for explode) are not pushed below it. Without this,
     # from_json would be copied into every pushed-down predicate and each
     # payload parsed several times.
     parse_once = F.spark_partition_id() >= F.lit(0)
-    parsed = parsed.withColumn("_arr", F.when(parse_once & utf8_ok & F.col("_lead").isin("{", "["), arr))
+    parsed = parsed.withColumn("_read", F.when(parse_once & utf8_ok & F.col("_lead").isin("{", "["), read))
+    parsed = parsed.withColumn("_arr", _unsealed(F.col("_read"), F.col("payload_text"), F.col("_lead")))
     usable = F.col("_arr").isNotNull() & ~F.exists(F.col("_arr"), lambda o: o.isNull())
     parsed = parsed.withColumn("obs", F.when(usable, F.col("_arr")))
     return (
@@ -73,7 +100,7 @@ def parse_records(records: DataFrame, payload_col: str = "payload") -> DataFrame
         .withColumn("n_obs", F.size(F.col("obs")))
         .withColumn("n_obs", F.when(F.col("obs").isNotNull(), F.col("n_obs")))
         .withColumn("event_time_ms", F.array_min(F.transform(F.col("obs"), lambda o: _valid_ms(o["on"]))))
-        .drop("_lead", "_arr")
+        .drop("_lead", "_read", "_arr")
     )
 
 

@@ -67,7 +67,30 @@ def test_lenient_fields(spark):
     body = '{"cid":"a<\\u00e9","on":"12","loc":["1.5",2],"extra":1,"value":12.50}'
     row = msg.decode(records_frame(spark, [body])).first()
     assert (row.cid, row.on, row.loc) == ("a<é", 12, [1.5, 2.0])
-    assert float(row.value) == 12.5
+    assert row.value == "12.50"
+
+
+def test_only_whole_json_is_decoded(spark):
+    good = '{"cid":"a","on":1,"value":"x"}'
+    bad = [good + good, good + ",", good + ',"x":1', good + "," + good, good + "]", good + "}", good + "],[" + good, f"[{good}],[{good}]",
+           f"[{good}]]", f"[{good}],1", good + " x", "{'cid':'a'}", '{"cid":"a","value":NaN}', '{"cid":"a","value":012}', f"[[{good}]]", "[1]"]
+    fine = [f" {good}\n", f"\t[{good} , {good}] ", "[]", "{}"]
+    parsed = msg.parse_records(records_frame(spark, bad + fine)).orderBy("kafka_offset").collect()
+    assert [r.n_obs for r in parsed] == [None] * len(bad) + [1, 2, 0, 1]
+
+
+def test_numbers_keep_their_text(spark):
+    sent = ["12.50", "1E3", "-0", "-0.0", "1e-07", "123456789012345678901234567890", "true", '"7.0"']
+    bodies = [f'{{"cid":"say \\"value\\":1.50,","value" : {v} ,"on":1}}' for v in sent]
+    rows = msg.decode(records_frame(spark, bodies)).orderBy("kafka_offset").collect()
+    assert [r.value for r in rows] == [v.strip('"') for v in sent]
+    assert {r.cid for r in rows} == {'say "value":1.50,'}
+
+
+def test_a_field_of_the_wrong_kind_spares_the_others(spark):
+    body = '[{"cid":"a","on":1,"loc":"here","value":"x"},{"cid":"b","on":2,"attributes":3,"value":"y"}]'
+    rows = msg.decode(records_frame(spark, [body, body[1:-1].split("},")[0] + "}"])).orderBy("kafka_offset", "obs_index").collect()
+    assert [(r.cid, r.on, r.value, r.loc, r.attributes) for r in rows] == [("a", 1, "x", None, None), ("b", 2, "y", None, None), ("a", 1, "x", None, None)]
 
 
 def test_exported_copies_count_once(spark):

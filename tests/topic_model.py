@@ -15,13 +15,19 @@ UNITS = {"minutes": 60_000, "hours": 3_600_000}
 STATS = ["AVG", "SUM", "MIN", "MAX", "COUNT"]
 
 
+class NumberText(str):
+    """A JSON number with a fraction or an exponent, as it was written."""
+
+
+def _no_json(name):
+    raise ValueError(name)
+
+
 def _text(v):
     if v is None or isinstance(v, str):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, float):
-        return repr(v)
     if isinstance(v, int):
         return str(v)
     return json.dumps(v, separators=(",", ":"))
@@ -63,7 +69,7 @@ def parse(payload):
         return None
     try:
         text = payload.decode("utf-8")
-        doc = json.loads(text)
+        doc = json.loads(text, parse_float=NumberText, parse_constant=_no_json)
     except (UnicodeDecodeError, ValueError):
         return None
     if isinstance(doc, dict):
