@@ -14,33 +14,29 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsroll.functions.windows import duration_ms
-from obsroll.operators.rollup import GROUP_KEY, stat_columns, with_windows
-from obsroll.operators.watermark import arrival_scan
+from obsroll.operators.closing import all_accepted, slowest, windows_with_lateness
+from obsroll.operators.rollup import GROUP_KEY, stat_columns
+from obsroll.session import checkpoint_root
 
 
 def replay_windows(
-    accepted: DataFrame,
+    rows: DataFrame,
     order_cols: list[str],
     time_col: str = "event_time_ms",
     delay_ms: int = 0,
     units: Iterable[str] = ("minutes", "hours"),
-    slices: int | None = None,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Accepted rows with their windows, ``late`` flag and the final watermark.
 
-    The scan's running maximum includes the row's own record; that never
-    makes a row late for its own windows (their end is after its time), so it
-    equals the watermark before the record for this purpose.
+    With ``partition_col`` there is one watermark per partition and the slowest
+    governs; ``rows`` then also holds those that only move it (``moves``), and
+    flags those summarised (``accepted``). Without these columns all rows do both.
     """
-    scanned = arrival_scan(accepted, order_cols, time_col, slices)
-    windowed = with_windows(scanned, time_col, units)
-    end = F.col("window_start_ms") + duration_ms(F.col("unit"))
-    return (
-        windowed.withColumn("window_end_ms", end)
-        .withColumn("late", F.coalesce(end <= F.col("wm_through_ms") - F.lit(delay_ms), F.lit(False)))
-        .withColumn("final_watermark_ms", F.col("wm_final_ms") - F.lit(delay_ms))
-    )
+    checkpoint_root(rows.sparkSession)
+    kept = (rows if "moves" in rows.columns else all_accepted(rows)).checkpoint(eager=True)
+    windows, marks = windows_with_lateness(kept, order_cols, time_col, units, delay_ms, partition_col)
+    return windows.withColumn("final_watermark_ms", F.lit(slowest(marks)).cast("long") - F.lit(delay_ms))
 
 
 def emitted_windows(windows: DataFrame) -> DataFrame:
@@ -58,31 +54,3 @@ def emitted_windows(windows: DataFrame) -> DataFrame:
 def late_rows(windows: DataFrame) -> DataFrame:
     """Rows dropped for a window because it had closed when they arrived."""
     return windows.where(F.col("late"))
-
-
-def replay_windows_per_partition(
-    rows: DataFrame,
-    order_cols: list[str],
-    partition_col: str,
-    time_col: str = "event_time_ms",
-    delay_ms: int = 0,
-    units: Iterable[str] = ("minutes", "hours"),
-    slices: int | None = None,
-) -> DataFrame:
-    """Like :func:`replay_windows`, with one watermark per partition and the
-    slowest governing. ``rows`` holds every observation that moves its
-    partition's watermark (``moves``), flags those summarised (``accepted``)
-    and carries the reading as text (``value``); it is parsed after the scan,
-    because NaN does not survive the pandas step of the scan."""
-    from obsroll.functions.readings import parse_reading
-    from obsroll.operators.partition_watermark import slowest_partition_scan
-
-    scanned = slowest_partition_scan(rows, order_cols, partition_col, time_col, "moves", slices)
-    accepted = scanned.where(F.col("accepted")).withColumn("v", parse_reading(F.col("value")))
-    windowed = with_windows(accepted, time_col, units)
-    end = F.col("window_start_ms") + duration_ms(F.col("unit"))
-    return (
-        windowed.withColumn("window_end_ms", end)
-        .withColumn("late", F.coalesce(end <= F.col("wm_through_ms") - F.lit(delay_ms), F.lit(False)))
-        .withColumn("final_watermark_ms", F.col("wm_final_ms") - F.lit(delay_ms))
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsroll.operators import intake, rollup
-from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows, replay_windows_per_partition
+from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows
 from obsroll.operators.watermark import arrival_scan
 from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records
 from obsroll.sources.messages import rejects
@@ -126,9 +126,9 @@ def replay_partition_watermark(spark: SparkSession, base: str, now_ms: int = REP
     ok = intake.summarisable(F.col("cid"), F.col("dataType"), F.col("reason"), SERVICE_NAME) & moves
     rows = flat.select(
         *ARRIVAL_ORDER, "obs_index", "cid", "event_time_ms",
-        "value", moves.alias("moves"), F.coalesce(ok, F.lit(False)).alias("accepted"),
+        intake.parse_reading(F.col("value")).alias("v"), F.coalesce(moves, F.lit(False)).alias("moves"), F.coalesce(ok, F.lit(False)).alias("accepted"),
     )
-    windows = replay_windows_per_partition(rows, ARRIVAL_ORDER, "kafka_partition")
+    windows = replay_windows(rows, ARRIVAL_ORDER, partition_col="kafka_partition")
     out = rollup.derived_rows(rollup.to_long(emitted_windows(windows)), SERVICE_NAME)
     return out.select(*RESULT_COLUMNS)
 

@@ -58,7 +58,7 @@ def test_replay_matches_record_at_a_time(spark):
     for seed, delay in [(1, 0), (2, 0), (3, 600000)]:
         recs = _random_records(seed)
         closed, late = brute_force_stream(recs, delay)
-        windows = replay_windows(_frame(spark, recs), ["ord"], "event_time_ms", delay, slices=5)
+        windows = replay_windows(_frame(spark, recs), ["ord"], "event_time_ms", delay)
         got = {(r.cid, r.unit, r.window_start_ms): (r["count"], r["sum"]) for r in emitted_windows(windows).collect()}
         want = {k: (len(v), sum(v)) for k, v in closed.items()}
         assert got == want
@@ -70,7 +70,31 @@ def test_row_late_for_minute_still_counts_in_hour(spark):
     t0 = 1704067200000
     recs = [(0, t0 + 10000, [("a", 1.0)]), (1, t0 + 50000, [("a", 1.0)]), (2, t0 + 20000, [("a", 1.0)]),
             (3, t0 + 60000, [("a", 1.0)]), (4, t0 + 30000, [("a", 1.0)]), (5, t0 + 3600000, [("a", 1.0)])]
-    windows = replay_windows(_frame(spark, recs), ["ord"], "event_time_ms", 0, slices=3)
+    windows = replay_windows(_frame(spark, recs), ["ord"], "event_time_ms", 0)
     got = {(r.unit, r.window_start_ms - t0): r["count"] for r in emitted_windows(windows).collect()}
     assert got == {("minutes", 0): 3, ("minutes", 60000): 1, ("hours", 0): 5}
     assert [(r.ord, r.unit) for r in late_rows(windows).collect()] == [(4, "minutes")]
+
+
+def test_slowest_partition_governs_record_by_record(spark):
+    for seed, delay in [(4, 0), (5, 90_500)]:
+        rnd = random.Random(seed)
+        recs = [(order, t, rnd.choice([0, 0, 1, 2]), bool(rows)) for order, t, rows in _random_records(seed, 300)]
+        marks, late, counts = {0: None, 1: None, 2: None}, [], {}
+        for order, t, part, counted in recs:
+            known = [m for m in marks.values() if m is not None]
+            wm = min(known) - delay if len(known) == 3 else None
+            for unit, d in UNITS.items() if counted else ():
+                start = t - t % d
+                if wm is not None and start + d <= wm:
+                    late.append((order, unit))
+                else:
+                    counts[(unit, start)] = counts.get((unit, start), 0) + 1
+            marks[part] = t if marks[part] is None else max(marks[part], t)
+        final = min(marks.values()) - delay
+        rows = [(o, t, p, "a", 1.0, True, c) for o, t, p, c in recs]
+        frame = spark.createDataFrame(rows, "ord long, event_time_ms long, part int, cid string, v double, moves boolean, accepted boolean")
+        windows = replay_windows(frame, ["ord"], delay_ms=delay, partition_col="part")
+        assert sorted((r.ord, r.unit) for r in late_rows(windows).collect()) == sorted(late) and late
+        got = {(r.unit, r.window_start_ms): r["count"] for r in emitted_windows(windows).collect()}
+        assert got == {k: n for k, n in counts.items() if k[1] + UNITS[k[0]] <= final}
