@@ -31,7 +31,8 @@ SPLIT = regex.compile(
 UNSETTLED = re.compile(r"[^\x00-՗‐-‧‰-⁞ぁ-ゖァ-ヺ一-龥가-힣]")
 # A pair of tokens a, b is the number a * WIDTH + b.
 WIDTH = 1 << 31
-# Words kept encoded in one Python worker; beyond it the memory starts anew.
+# Words after which a Python worker starts a new memory of encoded words. It keeps the
+# one before, and takes over from it what occurs again.
 REMEMBERED_WORDS = 300_000
 
 
@@ -61,7 +62,6 @@ class ByteBPE:
         for rank, pair in enumerate(settings["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[a] * WIDTH + vocab[b]] = (rank, vocab[a + b])
-        self.mergeable = np.array(sorted(self.merges))
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.special_pattern = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -74,6 +74,7 @@ class ByteBPE:
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """The words that the tokenizer encodes one by one; special tokens stay whole."""
@@ -93,77 +94,71 @@ class ByteBPE:
             bytes(self.letters[c] for c in word).decode() for word, _ in self.library_split.pre_tokenize_str(text)
         ]
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word, all words merged together."""
-        if not words:
-            return []
-        data = [w.encode() for w in words]
-        start = self.first[np.frombuffer(b"".join(data), np.uint8)]
-        ends = np.cumsum([len(d) for d in data])
-        n = len(start)
-        pairs = np.append(start[:-1] * WIDTH + start[1:], -1)
-        pairs[ends - 1] = -1  # no pair reaches into the next word
-        # The last word's successor is n; a boundary is a symbol that no merge knows.
-        symbols: list[int] = start.tolist() + [-1]
-        after = list(range(1, n + 2))
-        before = list(range(-1, n))
-        borders = ends.tolist()
-        first = {0, *borders}
-        places: dict[int, list[int]] = {}  # by pair: every position where it begins
-        at = np.flatnonzero(np.isin(pairs, self.mergeable))
-        for pair, i in zip(pairs[at].tolist(), at.tolist(), strict=True):
-            if pair in places:
-                places[pair].append(i)
-            else:
-                places[pair] = [i]
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Packed token ids of each word, all words merged together."""
+        # One symbol per byte. A byte that UTF-8 never uses ends each word, as a symbol that no merge knows.
+        data = np.frombuffer(b"".join([w.encode() + b"\xff" for w in words]), np.uint8)
+        start = np.where(data == 255, -1, self.first[data])
+        # The lists are one longer at each end, so that every symbol has neighbours.
+        symbols: list[int] = [-1, *start.tolist(), -1]
+        after = list(range(1, len(symbols) + 1))
+        before = list(range(-1, len(symbols) - 1))
         merges = self.merges
+        pairs = start[:-1] * WIDTH + start[1:]
+        order = np.argsort(pairs, kind="stable")
+        found, begins = np.unique(pairs[order], return_index=True)
+        positions = (order + 1).tolist()
+        # By pair: every position where it begins.
+        places = {
+            pair: positions[a:b]
+            for pair, a, b in zip(found.tolist(), begins.tolist(), [*begins[1:].tolist(), len(positions)], strict=True)
+            if pair in merges
+        }
         active = [(merges[pair][0], pair) for pair in places]
         heapq.heapify(active)
         while active:
             _, pair = heapq.heappop(active)
             left, right = divmod(pair, WIDTH)
             made = merges[pair][1]
-            found = places.pop(pair)
+            at = places.pop(pair)
             if left == right:
-                found.sort()  # in a run of equal symbols the leftmost pair goes first
-            for i in found:
+                at.sort()  # in a run of equal symbols the leftmost pair goes first
+            for i in at:
                 j = after[i]
                 if symbols[i] != left or symbols[j] != right:
                     continue  # an earlier merge took one of the two
                 symbols[i], symbols[j] = made, -1
                 after[i] = k = after[j]
                 before[k] = i
-                if i not in first:
-                    h = before[i]
-                    new = symbols[h] * WIDTH + made
-                    if new in merges:
-                        if new in places:
-                            places[new].append(h)
-                        else:
-                            places[new] = [h]
-                            heapq.heappush(active, (merges[new][0], new))
-                if k not in first:
-                    new = made * WIDTH + symbols[k]
-                    if new in merges:
-                        if new in places:
-                            places[new].append(i)
-                        else:
-                            places[new] = [i]
-                            heapq.heappush(active, (merges[new][0], new))
-        return [[s for s in symbols[a:b] if s >= 0] for a, b in zip([0, *borders], borders, strict=False)]
+                h = before[i]
+                for new, where in ((symbols[h] * WIDTH + made, h), (made * WIDTH + symbols[k], i)):
+                    if new in places:
+                        places[new].append(where)
+                    elif new in merges:
+                        places[new] = [where]
+                        heapq.heappush(active, (merges[new][0], new))
+        merged = np.array(symbols[1:-1], np.int64)
+        kept = merged >= 0
+        ends = (4 * np.cumsum(kept)[data == 255]).tolist()
+        packed = merged[kept].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         split = [self.words(t or "") for t in texts]
-        known = self.known
-        new = [w for w in set().union(*split) if w not in known]
-        special = {w for w in new if w in self.special}
-        known.update({w: np.array([self.special[w]], "<u4").tobytes() for w in special})
-        new = [w for w in new if w not in special]
-        for word, ids in zip(new, self.merge(new), strict=True):
-            known[word] = np.array(ids, "<u4").tobytes()
+        new = []
+        for word in set().union(*split).difference(known):
+            if word in older:
+                known[word] = older[word]
+            elif word in self.special:
+                known[word] = np.array([self.special[word]], "<u4").tobytes()
+            else:
+                new.append(word)
+        if new:
+            known.update(zip(new, self.merge(new), strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:

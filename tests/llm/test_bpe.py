@@ -4,6 +4,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from obsroll.llm import bpe
 from obsroll.llm.bpe import decode_ids, default_tokenizer, encode_texts
 
 
@@ -29,3 +30,14 @@ def test_decoding_and_clashing_columns(spark, docs):
     assert [r.decoded_text for r in back] == ["one two", ""]
     assert encode_texts(docs(["x"]).limit(0)).count() == 0
     assert os.path.exists(default_tokenizer())
+
+
+def test_words_stay_right_when_the_memory_is_renewed(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 3)
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        spec = f.read()
+    library, coder = Tokenizer.from_str(spec), bpe.ByteBPE(spec)
+    for texts in (["one two three four"], ["two five"], ["two six seven eight", None], ["five two", ""]):
+        expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == expected
+        assert len(coder.known) + len(coder.older) <= 11
