@@ -33,7 +33,9 @@ UNSETTLED = re.compile(r"[^\x00-՗‐-‧‰-⁞ぁ-ゖァ-ヺ一-龥가-힣]")
 WIDTH = 1 << 31
 # Words after which a Python worker starts a new memory of encoded words. It keeps the
 # one before, and takes over from it what occurs again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+# Texts whose words are in memory, and merged, at once.
+BLOCK_TEXTS = 200
 
 
 def byte_letters() -> dict[str, int]:
@@ -201,7 +203,9 @@ def encode_texts(
         coder = _coder(spec.value)
 
         def make(columns: list[pa.Array]) -> list[list]:
-            ids = coder.encode(columns[0].to_pylist())
+            texts = columns[0].to_pylist()
+            blocks = [coder.encode(texts[i : i + BLOCK_TEXTS]) for i in range(0, len(texts), BLOCK_TEXTS)]
+            ids = [x for block in blocks for x in block]
             return [ids, [len(x) // 4 for x in ids], *([[coder.decode(x) for x in ids]] if decoded else [])]
 
         return make
