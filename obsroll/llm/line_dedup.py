@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from obsroll.llm.saved import saved
 
 # A line is boilerplate on a site when more than this share of its pages have it ...
-MAX_SHARE = 0.1
+# Headers and footers change with a site's sections and years, so each is on a small part of its pages.
+MAX_SHARE = 0.02
 # ... and at least so many pages, so that small sites keep what few pages share.
 MIN_PAGES = 5
 

@@ -33,3 +33,16 @@ def test_equals_brute_force(spark):
     assert {(r.doc_id, r.text) for r in got} == brute(rows, 0.3, 5)
     assert {r.text for r in got if r.doc_id >= 200 and r.doc_id < 250} == {"a copied page\nwith lines"}
     assert drop_boilerplate(frame.limit(0)).count() == 0
+
+
+def test_frame_lines_of_few_pages_go_and_clean_lines_stay(spark):
+    rows = []
+    for i in range(400):
+        lines = [f"own first {i}", f"own last {i}"]
+        lines = ["Section header"] * (i % 12 == 0) + lines + ["Footer of a year"] * (i % 33 == 5)  # 34 and 12 pages
+        lines.insert(1, "A common saying." if i % 67 == 7 else f"own middle {i}")  # 6 pages
+        rows.append((i, "\n".join(lines), "large"))
+    rows += [(1000 + i, f"Section header\nown {i}" if i < 4 else f"own {i}", "small") for i in range(40)]
+    got = {r.doc_id: r.text.split("\n") for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    gone = {"Section header", "Footer of a year"}
+    assert got == {i: [x for x in t.split("\n") if s == "small" or x not in gone] for i, t, s in rows}
