@@ -3,8 +3,8 @@
 A text is a vector of hashed letter n-grams, weighted by TF-IDF and scaled to
 length one. Each language is described by a few centroids, found by clustering
 its sample, so that different kinds of text in one language need not average
-out. The cosine to the nearest centroid decides; a text that is far from all
-centroids is rejected.
+out. The cosine to the nearest centroid decides; a text that is farther from all
+centroids than known texts of its size are is rejected.
 """
 
 from __future__ import annotations
@@ -24,8 +24,13 @@ UNDETERMINED = "und"
 CENTROIDS = 4
 # Labelled texts that the model is fitted on, for all languages together.
 SAMPLE_ROWS = 3000
-# A text is rejected below this share of the smallest cosine in the sample.
-REJECT_SHARE = 0.25
+# A text is rejected below this share of the cosine that all but the lowest hundredth of known texts of its size reach.
+REJECT_SHARE = 0.7
+REJECT_QUANTILE = 0.01
+# Known texts are cut to these numbers of letters, to learn how near short ones are.
+CUTS = [8 << i for i in range(9)]
+# Cut texts of about one size that are compared with each other.
+GROUP_ROWS = 200
 _LETTERS = np.array([b if chr(b).islower() and b < 128 or b >= 128 else 32 for b in range(256)], np.uint32)
 
 
@@ -48,12 +53,38 @@ class Model:
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    reject_below: float
+    # The least cosine of a known text, by the logarithm of its number of different n-grams.
+    sizes: np.ndarray
+    least: np.ndarray
 
     def vectors(self, found: np.ndarray) -> np.ndarray:
         weighted = np.log1p(found, dtype=np.float32) * self.idf
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
+    def least_cosines(self, found: np.ndarray) -> np.ndarray:
+        return np.interp(_size(found), self.sizes, self.least)
+
+
+def _size(found: np.ndarray) -> np.ndarray:
+    return np.log((found > 0).sum(1))
+
+
+def _learn_least(model: Model, texts: list[str]) -> None:
+    """Set from which cosine ``model`` accepts a text of each size, by the beginnings of known ``texts``."""
+    sizes, cosines = [], []
+    for text in texts:
+        parts = [counts(text[:n]) for n in CUTS if n < 2 * len(text)]
+        if parts := [p for p in parts if p is not None]:
+            found = np.array(parts)
+            sizes.append(_size(found))
+            cosines.append((model.vectors(found) @ model.centroids.T).max(1))
+    if not sizes:
+        return
+    size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+    groups = np.array_split(np.argsort(size, kind="stable"), max(1, len(size) // GROUP_ROWS))
+    model.sizes = np.array([0.0] + [np.median(size[g]) for g in groups])
+    model.least = np.array([0.0] + [REJECT_SHARE * np.quantile(cosine[g], REJECT_QUANTILE) for g in groups])
+
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Centroids of ``vectors`` by cosine, started from vectors far apart."""
@@ -89,19 +120,21 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_rows
 
         return make
 
-    table = add_columns(sample, ["text"], "grams binary", start).where("grams IS NOT NULL").select("lang", "grams").toPandas()
-    table = table.sort_values(["lang", "grams"])
+    table = add_columns(sample, ["text"], "grams binary", start).where("grams IS NOT NULL")
+    table = table.select("lang", "grams", F.substring("text", 1, CUTS[-1]).alias("begins")).toPandas()
+    table = table.sort_values(["lang", "grams", "begins"])
+    nothing = np.zeros((0, DIMENSIONS), np.float32)
     if table.empty:
-        return Model([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), 0.0)
+        return Model([], nothing, np.ones(DIMENSIONS, np.float32), np.zeros(1), np.zeros(1))
     found = np.frombuffer(b"".join(table["grams"]), np.uint16).reshape(-1, DIMENSIONS)
     idf = np.log((1 + len(found)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
-    model = Model([], np.zeros((0, DIMENSIONS), np.float32), idf, 0.0)
+    model = Model([], nothing, idf, np.zeros(1), np.zeros(1))
     vectors = model.vectors(found)
     of = table["lang"].to_numpy()
     groups = {name: _cluster(vectors[of == name], CENTROIDS) for name in sorted(set(of))}
     model.languages = [name for name, group in groups.items() for _ in group]
     model.centroids = np.concatenate(list(groups.values())).astype(np.float32)
-    model.reject_below = REJECT_SHARE * float((vectors @ model.centroids.T).max(1).min())
+    _learn_least(model, table["begins"].tolist())
     return model
 
 
@@ -109,9 +142,10 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected``.
 
     ``lang_score`` is the cosine to the nearest centroid. A null text, or one
-    without a letter, is ``und`` with score 0, and rejected. A text far from all
-    centroids keeps its nearest language and is marked as rejected. Same-named
-    columns of ``docs`` are replaced.
+    without a letter, is ``und`` with score 0, and rejected. A text farther from
+    all centroids than known texts with as many different n-grams keeps its
+    nearest language and is marked as rejected. Same-named columns of ``docs``
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -121,13 +155,14 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         def make(columns: list[pa.Array]) -> list[list]:
             found = [counts(t) for t in columns[0].to_pylist()]
             known = [i for i, f in enumerate(found) if f is not None] if fitted.languages else []
-            names, scores = [UNDETERMINED] * len(found), [0.0] * len(found)
+            names, scores, rejected = [UNDETERMINED] * len(found), [0.0] * len(found), [True] * len(found)
             if known:
-                cosines = fitted.vectors(np.array([found[i] for i in known])) @ fitted.centroids.T
+                grams = np.array([found[i] for i in known])
+                cosines = fitted.vectors(grams) @ fitted.centroids.T
                 best = np.argmax(cosines, axis=1)
-                for i, b, row in zip(known, best.tolist(), cosines, strict=True):
+                for i, b, row, least in zip(known, best.tolist(), cosines, fitted.least_cosines(grams).tolist(), strict=True):
                     names[i], scores[i] = fitted.languages[b], float(min(1.0, max(0.0, row[b])))
-            rejected = [n == UNDETERMINED or s < fitted.reject_below for n, s in zip(names, scores, strict=True)]
+                    rejected[i] = scores[i] < least
             return [names, scores, rejected]
 
         return make

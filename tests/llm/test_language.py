@@ -31,6 +31,29 @@ def test_held_out_texts_and_odd_ones(spark, docs):
     assert all(0 <= r.lang_score <= 1 for r in odd)
 
 
+def test_unknown_languages_go_and_short_texts_stay(docs):
+    rng = random.Random(6)
+    words = {
+        "en": "the and with this that from have which their there about would people time house water should between".split(),
+        "de": "der die und nicht mit eine für über schön straße haben werden können zwischen zeit wasser sollte durch".split(),
+    }
+    # One-word texts that are like no other text of their language.
+    learn = docs(["Why", "Fjord", "Quiz", "Lynx", "Mbps", "Gym", "Zip", "Jukebox", "Kiwi", "Puck"], lang="en", first=9000)
+    for i, (lang, own) in enumerate(words.items()):
+        learn = learn.union(docs([text(own, rng, rng.randint(3, 80)) for _ in range(150)], lang=lang, first=1000 * i))
+    model = fit(learn)
+    unknown = [
+        "La biblioteca comunale riapre lunedì dopo i lavori di ristrutturazione, e gli abitanti potranno leggere i giornali.",
+        "Biblioteka miejska zostanie ponownie otwarta w poniedziałek po zakończeniu remontu, a mieszkańcy będą mogli czytać.",
+        "Kaupunginkirjasto avataan uudelleen maanantaina remontin jälkeen, ja asukkaat voivat lukea sanomalehtiä.",
+        "c2Vjb25kIGxpbmUgb2YgYSBmaWxlIHRoYXQgbm9ib2R5IGNhbiByZWFkIHdpdGhvdXQgZGVjb2RpbmcgaXQ=",  # made up for this test
+    ]
+    assert all(r.lang_rejected for r in identify(docs(unknown), model).collect())
+    for lang, own in words.items():
+        found = identify(docs([text(own, rng, n) for n in (2, 3, 4, 6, 20, 60) for _ in range(10)]), model).collect()
+        assert {(r.lang_pred, r.lang_rejected) for r in found} == {(lang, False)}
+
+
 def test_nothing_to_learn_from(docs):
     model = fit(docs([None], lang=None))
     assert [r.lang_pred for r in identify(docs(["some text"]), model).collect()] == ["und"]
