@@ -126,14 +126,19 @@ def _above(path: tuple[str, ...]) -> list[tuple[str, ...]]:
 
 
 def low_importance(pages: DataFrame, host: str, html: str, min_importance: float, min_pages: int) -> DataFrame:
-    """Per ``host`` the keys of the nodes (``removed``) whose branches its pages do without."""
+    """Per ``host`` the keys of the nodes (``removed``) whose branches its pages do without.
+
+    Pages of a host with the same blocks count as one, so an article that was
+    copied or fetched again is no frame.
+    """
 
     def start():
         def make(columns: list[pa.Array]) -> list[list]:
-            out: list[list] = [[], []]
+            out: list[list] = [[], [], []]
             for name, source in zip(columns[0].to_pylist(), columns[1].to_pylist(), strict=True):
-                page, layouts, said = Page(source or ""), {}, set()
+                page, layouts, said, blocks = Page(source or ""), {}, set(), xxhash.xxh64()
                 for path, text in page.blocks:
+                    blocks.update(f"{'/'.join(path)}\n{text}\n".encode("utf-8", "replace"))
                     says = xxhash.xxh64_intdigest(text) - (1 << 63)
                     for way in _above(path):
                         node = _key(name, way)
@@ -141,14 +146,16 @@ def low_importance(pages: DataFrame, host: str, html: str, min_importance: float
                         layouts[node] = xxhash.xxh64_intdigest("/".join(page.children.get(way, ()))) - (1 << 63)
                 out[0].append([{"node": n, "kind": 0, "value": v} for n, v in layouts.items()])
                 out[1].append([{"node": n, "kind": 1, "value": v} for n, v in said])
+                out[2].append(blocks.intdigest() - (1 << 63))
             return out
 
         return make
 
     kind = "array<struct<node: bigint, kind: int, value: bigint>>"
     rows = pages.select(F.col(host).alias("host"), F.col(html).alias("html"))
-    found = add_columns(rows, ["host", "html"], f"layouts {kind}, texts {kind}", start, drop="html")
-    seen = found.select("host", F.explode(F.concat("layouts", "texts")).alias("s")).groupBy("host", "s.node", "s.kind", "s.value").count()
+    found = add_columns(rows, ["host", "html"], f"layouts {kind}, texts {kind}, blocks bigint", start, drop="html")
+    once = found.groupBy("host", "blocks").agg(F.min("layouts").alias("layouts"), F.min("texts").alias("texts"))
+    seen = once.select("host", F.explode(F.concat("layouts", "texts")).alias("s")).groupBy("host", "s.node", "s.kind", "s.value").count()
     layout, text = F.col("kind") == 0, F.col("kind") == 1
     # Every page with a node has one layout of it, so their counts add up to its pages.
     nodes = seen.groupBy("host", "node").agg(

@@ -28,5 +28,13 @@ def test_unmarked_frame_is_found_by_comparing_pages(spark):
     assert found[40] == "HomeAbout us Own text 0 More of 0 All rights"  # too few pages to compare
 
 
+def test_copies_of_a_page_are_no_frame(spark):
+    page = lambda i: f"<body><div>Home</div><article><h1>Title {i}</h1><p>Own text {i}</p></article><section>All rights</section></body>"
+    own = [f"Title {i} Own text {i}" for i in range(10)]
+    found = texts(spark, [("copied", page(0))] * 6 + [("again", page(i)) for i in range(10)] * 5)
+    assert found[:6] == [f"Home {own[0]} All rights"] * 6  # one page has nothing to compare with
+    assert found[6:] == own * 5
+
+
 def test_blocks_know_their_place():
     assert [(p[-1], t) for p, t in Page("<ul><li>a<li><p>b</ul>c").blocks[:2]] == [("li", "a"), ("p", "b")]
