@@ -1,9 +1,9 @@
 """Link replies to the messages they quote, and put conversations in reply order.
 
 Mail and forum replies repeat what they answer behind ``>`` marks, one for each
-level. Quoted passages are recognised by the hash of their normalised text among
-the messages of the same conversation, which tells who answers whom; the quotes
-themselves are then no longer needed.
+level. Quoted passages are recognised by the hashes of their normalised text, as a
+whole, by paragraph and by line, among the messages of the same conversation. This
+tells who answers whom; the quotes themselves are then no longer needed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from obsroll.llm.saved import saved
 _MARKS = r"^((?:[ \t]*>)+)"
 # The line above a quote that only says whose it is.
 _ATTRIBUTION = r"(?i)^(on|am|le|el)\b.*\b(wrote|schrieb|écrit|escribió)\b.*:\s*$"
+# A quoted passage comes from a message that has at least this share of it; a shared greeting is not enough.
+MIN_COVERED = 0.5
 
 
 def _normal(text: Column) -> Column:
@@ -36,6 +38,32 @@ def passages(text: Column) -> Column:
     return F.filter(line, lambda x: (x["level"] > 0) | ~x["text"].rlike(_ATTRIBUTION))
 
 
+def _length(text: Column) -> Column:
+    """Characters without white space, so that the parts of a passage add up to it."""
+    return F.length(F.regexp_replace(text, r"\s+", ""))
+
+
+def _pieces(text: Column) -> Column:
+    """The passage itself (``paragraph`` -1), its paragraphs and their lines, each with hash and length."""
+    piece = lambda part, i, line: F.struct(
+        i.cast("int").alias("paragraph"), F.lit(line).alias("line"), _normal(part).alias("hash"), _length(part).alias("length")
+    )
+    paragraphs = F.split(text, r"\n\s*\n")
+    lines = F.flatten(F.transform(paragraphs, lambda part, i: F.transform(F.split(part, "\n"), lambda x: piece(x, i, True))))
+    found = F.concat(F.array(piece(text, F.lit(-1), False)), F.transform(paragraphs, lambda part, i: piece(part, i, False)), lines)
+    return F.filter(found, lambda x: x["hash"].isNotNull())
+
+
+def _covered(quoted: DataFrame, said: DataFrame) -> DataFrame:
+    """How much of each quoted passage each earlier message has: as a whole, or by its paragraphs or their lines."""
+    passage = ["message_id", "run", "level", "whole", "said_at", "said_by"]
+    found = quoted.join(said, ["conv", "hash"]).where("said_at < at")
+    most = lambda one, parts: F.greatest(F.max(F.when(one, F.col("length"))), F.sum(F.when(parts, F.col("length"))))
+    by_paragraph = found.groupBy(*passage, "paragraph").agg(most(~F.col("line"), F.col("line")).alias("length"))
+    by_passage = by_paragraph.groupBy(*passage).agg(most(F.col("paragraph") < 0, F.col("paragraph") >= 0).alias("length"))
+    return by_passage.where(F.col("length") >= MIN_COVERED * F.col("whole"))
+
+
 def _runs(lines: str) -> Column:
     """Joins neighbouring lines of one level, given the name of a column of ``passages`` lines."""
     starts = f"filter(sequence(0, size({lines}) - 1), i -> i = 0 OR {lines}[i - 1].level <> {lines}[i].level)"
@@ -50,8 +78,8 @@ def link_replies(
 
     Columns: those of ``messages``, with quotes and their attribution lines
     removed from ``text``; then ``message_id``, ``reply_to`` (the ``message_id``
-    that its outermost known quote comes from; the longest quote, then the
-    latest message wins), ``thread`` (the ``message_id`` at the start) and
+    that its outermost known quotes come from, whole or in part; the message
+    that has most of them, then the latest wins), ``thread`` (the ``message_id`` at the start) and
     ``depth`` (replies from there). Sorted by conversation, ``thread``, ``depth``
     and ``order``, replies follow what they answer.
 
@@ -67,15 +95,20 @@ def link_replies(
     begun = lines.withColumn("starts", _runs("lines"))
     joined = """transform(starts, (s, i) -> struct(s.level AS level,
         array_join(transform(slice(lines, s.at + 1, coalesce(get(starts, i + 1).at, size(lines)) - s.at), x -> x.text), '\n') AS text))"""
-    runs = saved(
-        begun.select("message_id", "conv", "at", F.explode(F.expr(joined)).alias("run"))
-        .select("message_id", "conv", "at", "run.level", _normal(F.col("run.text")).alias("hash"), F.length("run.text").alias("length"))
-        .where("hash IS NOT NULL AND conv IS NOT NULL AND at IS NOT NULL"),
+    runs = begun.select("message_id", "conv", "at", F.posexplode(F.expr(joined)).alias("run", "passage"))
+    pieces = saved(
+        runs.where("conv IS NOT NULL AND at IS NOT NULL")
+        .select(
+            "message_id", "conv", "at", "run", "passage.level", _length(F.col("passage.text")).alias("whole"),
+            F.explode(_pieces(F.col("passage.text"))).alias("piece"),
+        )
+        .select("message_id", "conv", "at", "run", "level", "whole", "piece.*"),
         "passages",
     )
-    said = runs.where("level = 0").select("conv", "hash", F.col("at").alias("said_at"), F.col("message_id").alias("said_by")).distinct()
+    said = pieces.where("level = 0").select("conv", "hash", F.col("at").alias("said_at"), F.col("message_id").alias("said_by")).distinct()
+    covered = _covered(pieces.where("level > 0"), said).groupBy("message_id", "level", "said_at", "said_by").agg(F.sum("length").alias("length"))
     best = F.max_by("said_by", F.struct(-F.col("level"), "length", "said_at", "said_by"))
-    parents = runs.where("level > 0").join(said, ["conv", "hash"]).where("said_at < at").groupBy("message_id").agg(best.alias("reply_to"))
+    parents = covered.groupBy("message_id").agg(best.alias("reply_to"))
     place = _depths(rows.select("message_id").join(saved(parents, "replies"), "message_id", "left"))
     own = F.filter(passages(F.col(text)), lambda x: x["level"] == 0)
     clean = F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+$", "")

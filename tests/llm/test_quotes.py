@@ -34,3 +34,19 @@ def test_long_chain_and_empty_table(spark):
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS depth", "2 AS level")
     assert {r.turn: r.depth for r in link_replies(frame).collect()} == {i: i for i in range(40)}
     assert link_replies(frame.limit(0)).count() == 0
+
+
+def test_quotes_of_parts(spark):
+    # Made-up mail turns.
+    rows = [
+        (1, 0, "a", "Hello,\n\nthe meeting is on Monday.\nPlease bring the plans.\n\nThe room is\nstill open."),
+        (1, 1, "b", "Hello,\n\nI cannot come on Monday.\nIs Tuesday possible?"),
+        (1, 2, "c", "> Please bring the plans.\nWhich ones?"),
+        (1, 3, "d", "> The room is still\n> open.\nTake mine."),
+        (1, 4, "e", "> Hello,\n>\n> Is Tuesday possible?\nYes."),
+        (1, 5, "f", "> the meeting is on Monday.\nGood.\n> Is Tuesday possible?\nNo.\n> Please bring the plans.\nI will."),
+        (1, 6, "g", "> Hello,\n> this was said in another conversation.\nWhat?"),
+    ]
+    found = link_replies(spark.createDataFrame(rows, SCHEMA)).collect()
+    turn = {r.message_id: r.turn for r in found}
+    assert {r.turn: turn.get(r.reply_to) for r in found} == {0: None, 1: None, 2: 0, 3: 0, 4: 1, 5: 0, 6: None}
