@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsroll.llm.arrow import add_columns
@@ -102,16 +102,19 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model of the languages in ``labelled``, fitted on about ``sample_rows`` texts.
 
-    Every language gets an equal part of the sample. Rows are chosen by the hash
-    of their text, so the same table gives the same model. Rows without a
-    language or without letters teach nothing.
+    Every language gets an equal part of the sample. Texts are chosen by their
+    hash, so the same table gives the same model; copies count as one text. Rows
+    without a language or without letters teach nothing.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = rows.withColumn("key", F.xxhash64("text", F.lit(7)))
     # As a small table, so that joining it moves no text.
-    sizes = saved(rows.groupBy("lang").count(), "languages")
-    part = F.lit(float(sample_rows)) / max(1, sizes.count())
-    draw = (F.xxhash64("text", F.lit(7)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
-    sample = rows.join(sizes, "lang").where(draw * F.col("count") < part).limit(2 * sample_rows).select("lang", "text")
+    sizes = saved(rows.groupBy("lang").agg(F.countDistinct("key").alias("count")), "languages")
+    part = sample_rows / max(1, sizes.count())
+    draw = F.col("key").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    drawn = rows.join(sizes, "lang").where(draw * F.col("count") < part).dropDuplicates(["lang", "key"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= 2 * part).select("lang", "text")
 
     def start():
         def make(columns: list[pa.Array]) -> list[list]:

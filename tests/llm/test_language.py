@@ -54,6 +54,15 @@ def test_unknown_languages_go_and_short_texts_stay(docs):
         assert {(r.lang_pred, r.lang_rejected) for r in found} == {(lang, False)}
 
 
+def test_copies_do_not_push_out_languages(docs):
+    rng = random.Random(7)
+    copied = docs([text("the and with this that from".split(), rng, 9) for _ in range(20)] * 100, lang="en")
+    learn = copied.union(docs([text("der die und nicht mit eine".split(), rng, 9) for _ in range(30)], lang="de", first=5000))
+    model = fit(learn, sample_rows=40)
+    assert set(model.languages) == {"de", "en"}
+    assert model.languages.count("en") == model.languages.count("de") == 4
+
+
 def test_nothing_to_learn_from(docs):
     model = fit(docs([None], lang=None))
     assert [r.lang_pred for r in identify(docs(["some text"]), model).collect()] == ["und"]
