@@ -27,11 +27,20 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    groups = simhash.group_near_duplicates(docs, "doc_id", words=4, max_bits=4)
+    """Of each group of near duplicates the document with the smallest id, once.
+
+    A document without an id stays only if none of its group has one.
+    """
+    # Rows that repeat both id and text have the same place; those without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    placed = docs.withColumn("__place", place)
+    groups = saved(simhash.group_near_duplicates(placed, "__place", words=4, max_bits=4).select(F.col("doc_id").alias("__place"), "component_id"), "groups")
     # The copies are the smaller part; as a table of known size they need not be sorted with the documents.
-    copies = saved(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = saved(groups.where("__place <> component_id").select("__place").distinct(), "copies")
+    repeated = saved(groups.where("__place = component_id").groupBy("__place").count().where("count > 1").select("__place"), "repeated")
+    kept = placed.join(copies, "__place", "left_anti")
+    once = kept.join(repeated, "__place", "left_semi").dropDuplicates(["__place"])
+    return kept.join(repeated, "__place", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
