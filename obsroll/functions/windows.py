@@ -46,6 +46,19 @@ def ms_to_timestamp(ms: Column) -> Column:
     return F.when(in_time_range(ms), F.timestamp_millis(ms))
 
 
+def watermark_clock(ms: Column) -> Column:
+    """Epoch milliseconds on the clock that the live job's watermark runs on.
+
+    Spark's watermark starts in 1970 and drops everything older, while a reading
+    can be dated long before. This clock therefore counts the whole minutes
+    since the earliest time a reading can have, one millisecond for each.
+    Window ends are whole minutes, so nothing is lost.
+    """
+    minute = F.lit(UNIT_MS["minutes"]).cast("long")
+    minutes = F.call_function("div", window_start_ms(ms, UNIT_MS["minutes"]), minute)
+    return F.timestamp_millis(minutes + F.lit(MAX_EPOCH_MS // UNIT_MS["minutes"] + 2))
+
+
 def unit_windows(on_ms: Column, hour_offset_ms: int = 0) -> Column:
     """Array of (unit, start) pairs: the minute and the hour window holding a time.
 

@@ -41,7 +41,7 @@ def future_rows(flat: DataFrame, now_ms: int | Column, service: str = SERVICE_NA
     return rows.where(F.col("event_time_ms") > F.lit(now_ms)).withColumn("reason", F.lit(FUTURE_REASON))
 
 
-def record_accepted_time(obs: Column, event_time: Column, service: str = SERVICE_NAME, now_ms: int | None = None) -> Column:
+def record_accepted_time(obs: Column, event_time: Column, service: str = SERVICE_NAME, now_ms: int | Column | None = None) -> Column:
     """A record's event time when it holds at least one accepted observation
     (the time that moves the watermark), else null. Works on the raw array,
     so no aggregation over observations is needed."""

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsroll.operators.closing import all_accepted, slowest, windows_with_lateness
+from obsroll.operators.closing import latest_times, slowest, windows_with_lateness
 from obsroll.operators.rollup import GROUP_KEY, stat_columns
 from obsroll.session import checkpoint_root
 
@@ -34,8 +34,15 @@ def replay_windows(
     flags those summarised (``accepted``). Without these columns all rows do both.
     """
     checkpoint_root(rows.sparkSession)
-    kept = (rows if "moves" in rows.columns else all_accepted(rows)).checkpoint(eager=True)
-    windows, marks = windows_with_lateness(kept, order_cols, time_col, units, delay_ms, partition_col)
+    kept = rows.checkpoint(eager=True)
+    flagged = "moves" in rows.columns
+    movers = kept.where("moves") if flagged else kept
+    counted = kept.where("accepted").drop("accepted", "moves") if flagged else kept
+    marks = latest_times(movers, time_col, partition_col)
+    if partition_col:
+        # A partition that never moves its watermark holds back all windows.
+        marks = {**{part: None for (part,) in kept.select(partition_col).distinct().collect()}, **marks}
+    windows = windows_with_lateness(counted, movers, order_cols, time_col, units, delay_ms, partition_col, dict.fromkeys(marks))
     return windows.withColumn("final_watermark_ms", F.lit(slowest(marks)).cast("long") - F.lit(delay_ms))
 
 

@@ -6,7 +6,9 @@ what the job needs and pushes filters down to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from obsroll.schema import OBSERVATION_FIELDS
 
@@ -19,6 +21,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet table in ``path``, or None before it was first written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_observations(spark: SparkSession, base: str) -> DataFrame:
     """Landed observations, one per row (``observations`` table)."""
     return spark.read.parquet(table_path(base, "observations")).select(*OBSERVATION_FIELDS)
