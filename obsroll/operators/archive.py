@@ -7,9 +7,14 @@ ties on publish time go to the largest value text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsroll.functions.readings import parse_reading
+from obsroll.schema import SERVICE_NAME, STATS, UNITS
+
 ARCHIVE_KEY = ["cid", "on"]
 
 
@@ -45,3 +50,21 @@ def upsert(archive_current: DataFrame, fresh: DataFrame) -> DataFrame:
         F.when(F.col("_is_new"), F.col("_new_v")).otherwise(F.col("_old_v")).alias("v"),
         F.when(F.col("_is_new"), F.lit("new")).otherwise(F.lit("kept")).alias("origin"),
     )
+
+
+def series_history(archive: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
+    """One row per raw series, unit and window middle, with the current value of
+    each statistic side by side: null if it is missing or unreadable.
+
+    A derived id is read from its end, since the raw id before it can contain
+    anything, the service name included. Rows with other ids are left out.
+    """
+    ending = rf"(?s)^(.*)\.{re.escape(service)}\.({'|'.join(STATS)})\.({'|'.join(UNITS)})\z"
+    parts = [F.regexp_extract("cid", ending, i) for i in (1, 2, 3)]
+    rows = archive.where(F.col("cid").rlike(ending)).select(
+        parts[0].alias("series"), parts[1].alias("stat"), parts[2].alias("unit"), F.col("on").alias("on_ms"), F.struct("kafka_ts", "value").alias("version")
+    )
+    # Choosing the newest version per statistic here saves a shuffle by (cid, on).
+    newest = [F.max(F.when(F.col("stat") == stat, F.col("version")))["value"].alias(stat.lower()) for stat in STATS]
+    wide = rows.groupBy("series", "unit", "on_ms").agg(*newest)
+    return wide.select("series", "unit", "on_ms", *[parse_reading(F.col(stat.lower())).alias(stat.lower()) for stat in STATS])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from obsroll.functions.readings import parse_reading
 from obsroll.functions.series import has_service_tag
 from obsroll.schema import FUTURE_REASON, NUMERIC_TYPE, SERVICE_NAME
-from obsroll.sources.messages import reject_reason
+from obsroll.sources.messages import RECORD_KEY, reject_reason
 
 
 def summarisable(cid: Column, data_type: Column, reason: Column, service: str = SERVICE_NAME) -> Column:
@@ -52,3 +52,16 @@ def record_accepted_time(obs: Column, event_time: Column, service: str = SERVICE
     has_accepted = F.coalesce(F.exists(obs, ok), F.lit(False))
     cond = has_accepted if now_ms is None else has_accepted & (event_time <= F.lit(now_ms))
     return F.when(cond, event_time)
+
+
+def accepted_arrivals(parsed: DataFrame, service: str = SERVICE_NAME, now_ms: int | Column | None = None) -> DataFrame:
+    """One row per record: its place in the topic, the series of its accepted
+    observations (``cids``, one entry each) and their common event time, null
+    if there are none."""
+
+    def usable(o: Column) -> Column:
+        return F.coalesce(summarisable(o["cid"], o["dataType"], reject_reason(o), service), F.lit(False))
+
+    time = record_accepted_time(F.col("obs"), F.col("event_time_ms"), service, now_ms)
+    rows = parsed.select(*RECORD_KEY, "kafka_ts", time.alias("event_time_ms"), F.transform(F.filter("obs", usable), lambda o: o["cid"]).alias("cids"))
+    return rows.withColumn("cids", F.when(F.col("event_time_ms").isNotNull(), F.col("cids")).otherwise(F.array().cast("array<string>")))

@@ -71,3 +71,15 @@ def resume_positions(commits: DataFrame, records: DataFrame, group: str = CONSUM
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("pending"),
         "has_commit",
     )
+
+
+def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records at or after their partition's ``start_offset``; ``records`` may be a stream.
+
+    ``positions`` has one row per topic partition and is read once, so that a
+    stream keeps its start however the commit log goes on. Records of other
+    partitions are left out.
+    """
+    rows = positions.select("kafka_partition", "start_offset").collect()
+    starts = records.sparkSession.createDataFrame(rows, "kafka_partition int, start_offset long")
+    return records.join(F.broadcast(starts), "kafka_partition").where("kafka_offset >= start_offset").select(*records.columns)

@@ -62,6 +62,12 @@ def rollup_archive_dedupe(spark: SparkSession, base: str) -> DataFrame:
     return archive.current_versions(read_archive(spark, base))
 
 
+def series_history(spark: SparkSession, base: str) -> DataFrame:
+    """The archive as a table per raw series and window, for charts and reports."""
+    configure(spark)
+    return archive.series_history(read_archive(spark, base))
+
+
 def rollup_archive_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge fresh results from landed observations into the archive and write
     the merged table in place of the archive copy it was built from."""
@@ -87,6 +93,23 @@ ranked AS (
 SELECT cid, "on", systemOn, value, kafka_ts, n_rows AS versions FROM ranked WHERE rn = 1"""
 
 
+SERIES_HISTORY_SQL = r"""
+WITH rows AS (
+  SELECT regexp_extract(cid, '(?s)^(.*)\.aggregator\.(AVG|SUM|MIN|MAX|COUNT)\.(minutes|hours)\z', ['series', 'stat', 'unit']) AS id, *
+  FROM published_rollups
+  WHERE regexp_matches(cid, '(?s)^(.*)\.aggregator\.(AVG|SUM|MIN|MAX|COUNT)\.(minutes|hours)\z')),
+newest AS (
+  SELECT id.series AS series, id.unit AS unit, id.stat AS stat, "on" AS on_ms, arg_max(value, (kafka_ts, value)) AS value
+  FROM rows GROUP BY ALL),
+read AS (
+  SELECT *, CASE WHEN regexp_matches(value, '^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$')
+                 THEN TRY_CAST(trim(value) AS DOUBLE) END AS v
+  FROM newest)
+SELECT series, unit, on_ms, max(v) FILTER (stat = 'AVG') AS avg, max(v) FILTER (stat = 'SUM') AS sum, max(v) FILTER (stat = 'MIN') AS min,
+       max(v) FILTER (stat = 'MAX') AS max, max(v) FILTER (stat = 'COUNT') AS count
+FROM read GROUP BY ALL"""
+
+
 def archive_upsert_sql(fresh_rows_sql: str) -> str:
     """Fresh derived rows (a statement yielding out_cid, on_ms, v) merged over
     the current archive rows."""

@@ -21,6 +21,7 @@ ORACLE_SQL = {
     "rollup_offset_zone": observations.OFFSET_ZONE_ROWS_SQL,
     "rollup_archive_dedupe": archive.CURRENT_ARCHIVE_SQL,
     "rollup_archive_upsert": archive.archive_upsert_sql(observations.DERIVED_SERIES_ROWS_SQL),
+    "series_history": archive.SERIES_HISTORY_SQL,
     "resume_positions": offsets.RESUME_POSITIONS_SQL,
     "consumer_lag": offsets.CONSUMER_LAG_SQL,
     "rollup_gaps": observations.ROLLUP_GAPS_SQL,

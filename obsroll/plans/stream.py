@@ -76,7 +76,7 @@ def live_results(spark: SparkSession, base: str, settings: StreamSettings, name:
 def downsample_stream(spark: SparkSession, base: str) -> DataFrame:
     """The streaming job with a zero-delay watermark, both units, and its
     quarantine as a second streaming query on the same records."""
-    stream, out_dir = _topic_stream(spark, base, "downsample_stream")
+    stream, out_dir = topic_stream(spark, base, "downsample_stream")
     for query in start_job(stream, out_dir, StreamSettings(now_ms=REPLAY_NOW_MS)):
         query.awaitTermination()
     published = rollup.derived_rows(rollup.to_long(read_results(spark, out_dir)), SERVICE_NAME)
@@ -167,7 +167,7 @@ def replay_rejects(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS)
 
 def stream_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine stream beside the job, run as its own streaming query."""
-    stream, out_dir = _topic_stream(spark, base, "stream_rejects")
+    stream, out_dir = topic_stream(spark, base, "stream_rejects")
     settings = StreamSettings(now_ms=REPLAY_NOW_MS)
     start_rejects_stream(stream, f"{out_dir}/quarantine", f"{out_dir}/_checkpoint", settings).awaitTermination()
     return read_quarantine(spark, f"{out_dir}/quarantine").select(*RECORD_KEY, "obs_index", "reason")
@@ -179,7 +179,8 @@ def file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _topic_stream(spark: SparkSession, base: str, name: str) -> tuple[DataFrame, str]:
+def topic_stream(spark: SparkSession, base: str, name: str) -> tuple[DataFrame, str]:
+    """The topic export read as a stream, and a new folder for what a job makes of it."""
     configure(spark)
     path = table_path(base, "metric_messages")
     schema = spark.read.parquet(path).select(*MESSAGE_COLUMNS).schema
@@ -190,7 +191,7 @@ def _topic_stream(spark: SparkSession, base: str, name: str) -> tuple[DataFrame,
 def run_topic_stream(spark: SparkSession, base: str, settings: StreamSettings, name: str) -> str:
     """Run the streaming job over the topic export read as a file stream until
     everything available is processed; returns its output folder."""
-    stream, out_dir = _topic_stream(spark, base, name)
+    stream, out_dir = topic_stream(spark, base, name)
     query = start_topic_stream(stream, out_dir, f"{out_dir}/_checkpoint", settings)
     query.awaitTermination()
     return out_dir

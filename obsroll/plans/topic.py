@@ -3,7 +3,6 @@ quarantine, landing and the whole downsampling job in batch."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +14,7 @@ from obsroll.plans.archive import write_results
 from obsroll.session import checkpoint_root, configure, scratch_path
 from obsroll.sources import messages as msg
 from obsroll.sources.messages import rejects
-from obsroll.sources.tables import read_messages
+from obsroll.sources.tables import read_if_there, read_messages
 
 RESULT_COLUMNS = ["out_cid", "cid", "unit", "stat", "on_ms", "v"]
 DECODED_COLUMNS = [
@@ -95,11 +94,9 @@ def land(flat: DataFrame, out_dir: str) -> None:
     spark = flat.sparkSession
     landed = flat.withColumn("event_date", F.to_date(ms_to_timestamp(F.col("on")))).select(*[f.name for f in LANDED_SCHEMA.fields])
     key = ["kafka_partition", "kafka_offset", "obs_index"]
-    try:
-        landed = landed.join(spark.read.schema(LANDED_SCHEMA).parquet(out_dir).select(*key), key, "left_anti")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    before = read_if_there(spark, out_dir, LANDED_SCHEMA)
+    if before:
+        landed = landed.join(before.select(*key), key, "left_anti")
     # Few files per date, while a busy date is still split over tasks.
     landed.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(out_dir)
 

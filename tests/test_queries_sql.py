@@ -28,6 +28,7 @@ QUERIES = {
     "rollup_offset_zone": observations.rollup_offset_zone,
     "rollup_archive_dedupe": archive.rollup_archive_dedupe,
     "rollup_archive_upsert": archive.rollup_archive_upsert,
+    "series_history": archive.series_history,
     "resume_positions": offsets.resume_positions,
     "consumer_lag": offsets.consumer_lag,
     "rollup_gaps": observations.rollup_gaps,
