@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsroll.llm import bpe, decontaminate, language, line_dedup, lm_score, simhash, site_style, url_filter
+from obsroll.llm import bpe, collocations, decontaminate, language, line_dedup, lm_score, ranked_search, simhash, site_style, toxic_spans, url_filter
 from obsroll.sources.tables import table_path
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -65,3 +65,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _read(spark, folder, "pages").select("page_id", "url", "html")
     found = site_style.main_text(pages, url_filter.host_of(F.col("url")))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    return ranked_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases whose words keep company far more often than chance would have it."""
+    return collocations.collocations(_read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a model of two thirds of the labelled documents."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.fold("doc_id", 3) == 1
+    model = toxic_spans.fit(docs, _read(spark, folder, "labels").where(~held_out))
+    scored = toxic_spans.tag(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_spans")
