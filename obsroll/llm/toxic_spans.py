@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from obsroll.llm.arrow import add_columns
 
 # Labelled documents of each kind that the model is fitted on, and the longest texts it learns from.
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 20_000
 # Hashed features of words.
 FEATURES = 1 << 18
@@ -61,32 +61,34 @@ class Model:
         return self.bias + float(self.weights[features(word)].sum())
 
 
-def forward_backward(leaning: np.ndarray, follows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per stretch (a row of ``leaning``): each word's probability of being toxic, the
-    expected number of times that each state follows each other, and the logarithm of
-    the sum over all taggings.
+def forward_backward(leaning: np.ndarray, follows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per stretch (a row of ``leaning``) each word's probability of being toxic, and over
+    all of them the expected number of times that each state follows each other.
     """
     rows, width = leaning.shape
-    gain = np.exp(np.stack([-leaning / 2, leaning / 2], axis=2).clip(-30, 30))
-    step = np.exp(follows)
-    inside = np.arange(width) < lengths[:, None]
-    forward, scale = np.empty((rows, width, 2)), np.ones((rows, width))
-    now = gain[:, 0]
-    for t in range(width):
+    # The place in the stretch comes first, so that each step works on neighbouring numbers.
+    gain = np.exp(leaning.T.clip(-30, 30))
+    inside = np.arange(width)[:, None] < lengths
+    (cc, ct), (tc, tt) = np.exp(follows)
+    # The share of each state so far: clean and toxic.
+    clean, toxic = np.empty((width, rows)), np.empty((width, rows))
+    clean[0], toxic[0] = 1 / (1 + gain[0]), gain[0] / (1 + gain[0])
+    for t in range(1, width):
+        c, x = clean[t - 1] * cc + toxic[t - 1] * tc, (clean[t - 1] * ct + toxic[t - 1] * tt) * gain[t]
+        clean[t], toxic[t] = c / (c + x), x / (c + x)
+    # What follows, seen from each state; nothing follows the last word.
+    from_clean, from_toxic = np.ones(rows), np.ones(rows)
+    chance, pairs = np.zeros((width, rows)), np.zeros((2, 2))
+    for t in range(width - 1, -1, -1):
+        both = toxic[t] * from_toxic
+        chance[t] = np.where(inside[t], both / (both + clean[t] * from_clean), 0)
         if t:
-            now = np.where(inside[:, t, None], forward[:, t - 1] @ step * gain[:, t], forward[:, t - 1])
-        scale[:, t] = now.sum(1)
-        forward[:, t] = now / scale[:, t, None]
-    backward = np.ones((rows, width, 2))
-    pairs = np.zeros((2, 2))
-    for t in range(width - 1, 0, -1):
-        ahead = gain[:, t] * backward[:, t] / scale[:, t, None]
-        on = inside[:, t, None]
-        pairs += (np.where(on, forward[:, t - 1], 0).T @ ahead) * step
-        backward[:, t - 1] = np.where(on, ahead @ step.T, backward[:, t])
-    both = forward * backward
-    total = np.where(inside, np.log(scale) , 0).sum(1)
-    return np.where(inside, both[:, :, 1] / both.sum(2), 0), pairs, total
+            ahead = gain[t] * from_toxic
+            weight = np.array([[clean[t - 1] * cc * from_clean, clean[t - 1] * ct * ahead], [toxic[t - 1] * tc * from_clean, toxic[t - 1] * tt * ahead]])
+            pairs += (weight / weight.sum((0, 1)) * inside[t]).sum(2)
+            c, x = cc * from_clean + ct * ahead, tc * from_clean + tt * ahead
+            from_clean, from_toxic = np.where(inside[t], c / (c + x), 1), np.where(inside[t], x / (c + x), 1)
+    return chance.T, pairs
 
 
 def _stretches(leanings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +139,7 @@ def train(texts: list[str], toxic: list[bool]) -> Model:
     speed = {"weights": np.full(FEATURES, 1e-8), "bias": 1e-8, "follows": np.full((2, 2), 1e-8)}
     for _ in range(ROUNDS):
         leaning = np.append(model.bias + np.bincount(owner, model.weights[feature], len(kinds)), 0)[kind]
-        chance, pairs, _ = forward_backward(leaning, model.follows, lengths)
+        chance, pairs = forward_backward(leaning, model.follows, lengths)
         missing = np.bincount(kind.ravel(), (truth - chance).ravel(), len(kinds) + 1)[:-1]
         slopes = {
             "weights": np.bincount(feature, missing[owner], FEATURES) - PENALTY * len(places) * model.weights,
@@ -205,7 +207,7 @@ def tag(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 rows.append(row)
                 lengths.append(length)
                 sizes.append(len(words))
-            chance, _, _ = forward_backward(np.concatenate(rows), model.follows, np.concatenate(lengths))
+            chance, _ = forward_backward(np.concatenate(rows), model.follows, np.concatenate(lengths))
             ends = np.cumsum([len(r) for r in rows])
             scores, spans = [], []
             for t, end, row, size in zip(texts, ends, rows, sizes, strict=True):
