@@ -22,8 +22,10 @@ from obsroll.llm.saved import saved
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 CENTROIDS = 4
-# Labelled texts that the model is fitted on, for all languages together.
+# Labelled texts that the model is fitted on, for all languages together, but at least one for each.
 SAMPLE_ROWS = 3000
+# Texts whose n-grams are in memory at a time.
+BLOCK_ROWS = 200
 # A text is rejected below this share of the cosine that all but the lowest hundredth of known texts of its size reach.
 REJECT_SHARE = 0.7
 REJECT_QUANTILE = 0.01
@@ -109,10 +111,10 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_rows
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     rows = rows.withColumn("key", F.xxhash64("text", F.lit(7)))
     # As a small table, so that joining it moves no text.
-    sizes = saved(rows.groupBy("lang").agg(F.countDistinct("key").alias("count")), "languages")
-    part = sample_rows / max(1, sizes.count())
+    sizes = saved(rows.groupBy("lang").agg(F.countDistinct("key").alias("count"), F.min("key").alias("smallest")), "languages")
+    part = max(1, sample_rows / max(1, sizes.count()))
     draw = F.col("key").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-    drawn = rows.join(sizes, "lang").where(draw * F.col("count") < part).dropDuplicates(["lang", "key"])
+    drawn = rows.join(sizes, "lang").where((draw * F.col("count") < part) | (F.col("key") == F.col("smallest"))).dropDuplicates(["lang", "key"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     sample = drawn.withColumn("place", place).where(F.col("place") <= 2 * part).select("lang", "text")
 
@@ -155,8 +157,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def start():
         fitted = shared.value
 
-        def make(columns: list[pa.Array]) -> list[list]:
-            found = [counts(t) for t in columns[0].to_pylist()]
+        def judge(texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+            found = [counts(t) for t in texts]
             known = [i for i, f in enumerate(found) if f is not None] if fitted.languages else []
             names, scores, rejected = [UNDETERMINED] * len(found), [0.0] * len(found), [True] * len(found)
             if known:
@@ -166,7 +168,11 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 for i, b, row, least in zip(known, best.tolist(), cosines, fitted.least_cosines(grams).tolist(), strict=True):
                     names[i], scores[i] = fitted.languages[b], float(min(1.0, max(0.0, row[b])))
                     rejected[i] = scores[i] < least
-            return [names, scores, rejected]
+            return names, scores, rejected
+
+        def make(columns: list[pa.Array]) -> list[list]:
+            blocks = [judge(columns[0][i : i + BLOCK_ROWS].to_pylist()) for i in range(0, len(columns[0]), BLOCK_ROWS)]
+            return [[x for block in blocks for x in block[i]] for i in range(3)]
 
         return make
 
