@@ -7,7 +7,7 @@ again, so that a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsroll.llm import bpe, decontaminate, language, line_dedup, simhash
@@ -32,15 +32,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document without an id stays only if none of its group has one.
     """
     # Rows that repeat both id and text have the same place; those without an id come last.
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("text"))
     placed = docs.withColumn("__place", place)
-    groups = saved(simhash.group_near_duplicates(placed, "__place", words=4, max_bits=4).select(F.col("doc_id").alias("__place"), "component_id"), "groups")
-    # The copies are the smaller part; as a table of known size they need not be sorted with the documents.
-    copies = saved(groups.where("__place <> component_id").select("__place").distinct(), "copies")
-    repeated = saved(groups.where("__place = component_id").groupBy("__place").count().where("count > 1").select("__place"), "repeated")
-    kept = placed.join(copies, "__place", "left_anti")
-    once = kept.join(repeated, "__place", "left_semi").dropDuplicates(["__place"])
-    return kept.join(repeated, "__place", "left_anti").unionByName(once).select(*docs.columns)
+    groups = simhash.group_near_duplicates(placed, "__place", words=4, max_bits=4)
+    first = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias("__place")).distinct(), "first-of-groups")
+    # Most documents stay, so the texts are shuffled once, whatever the size: the sort by place also finds rows that repeat.
+    kept = placed.join(first.hint("merge"), "__place")
+    nth = F.row_number().over(Window.partitionBy("__place").orderBy("__place"))
+    return kept.withColumn("__nth", nth).where("__nth = 1").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,13 @@ STAGES = [
 ]
 
 
+# A task that writes texts holds one row group of them.
+ROW_GROUP_BYTES = 16 << 20
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the ``documents`` table in ``sf_dir``."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"), **{"parquet.block.size": ROW_GROUP_BYTES})
     return docs
