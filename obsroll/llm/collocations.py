@@ -4,8 +4,9 @@ Each shard of the texts becomes an FM-index over word numbers, kept as one row o
 a table. A first pass over the indexes counts words, a second pairs, a third
 grows the frequent pairs to triples; the counts of all shards are then added up.
 A triple cannot be frequent unless both its pairs are, so each pass only grows
-what the one before left. Which pairs are frequent is sent to the shards as a
-fixed number of bits: some rare pair may pass, and is dropped by its count.
+what the one before left. Which words and pairs are frequent is sent to the
+shards as a fixed number of bits: some rare one may pass, and is dropped by its
+count.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from obsroll.llm.saved import saved
 from obsroll.llm.words import WordHashes
 
 # Words that one task indexes together.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
+# Texts cut into words at a time.
+BLOCK_TEXTS = 200
 FILTER_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 _STOP = b"."
 # A-Z in lower case, and one sign for all that phrases do not go across.
 _SIGNS = bytes(b + 32 if 65 <= b <= 90 else _STOP[0] if b in b".,;:!?\n\v\f\r" else b for b in range(256))
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(texts: list[bytes]) -> list[bytes]:
@@ -59,9 +62,10 @@ def _index(docs: DataFrame) -> DataFrame:
             for lang in list(held):
                 yield pa.RecordBatch.from_pylist([shard(lang, held.pop(lang), hashes)], schema)
 
-        for batch in batches:
+        blocks = (batch.slice(i, BLOCK_TEXTS) for batch in batches for i in range(0, batch.num_rows, BLOCK_TEXTS))
+        for block in blocks:
             texts = {}
-            for lang, text in zip(batch["lang"].to_pylist(), utf8(batch["text"]), strict=True):
+            for lang, text in zip(block["lang"].to_pylist(), utf8(block["text"]), strict=True):
                 texts.setdefault(lang, []).append(text)
             for lang, group in texts.items():
                 words = _words(group)
@@ -102,24 +106,34 @@ def _counted(index: DataFrame, length: int, make: Callable[[FMIndex, np.ndarray]
     return index.mapInArrow(run, fields).groupBy("lang", *names, *(["word"] if texts else [])).agg(F.sum("a").alias("a"))
 
 
-def _bit(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The bit that stands for a pair of words."""
-    return ((first.view(np.uint64) * _ODD[0] ^ second.view(np.uint64)) * _ODD[1]) >> np.uint64(64 - FILTER_BITS)
+def _bit(*hashes: np.ndarray) -> np.ndarray:
+    """The bit that stands for a word or a pair of words."""
+    mixed = np.uint64(len(hashes))
+    for word in hashes:
+        mixed = (mixed ^ word.view(np.uint64)) * _ODD
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed * _ODD) >> np.uint64(64 - FILTER_BITS)
 
 
-def _pair_filter(pairs: DataFrame) -> np.ndarray:
-    """The bits of all ``pairs``: 8 MB, however many there are."""
+def _filter(phrases: DataFrame, *names: str) -> np.ndarray:
+    """The bits of all ``phrases``: 8 MB to the driver, however many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = _bit(*(batch[c].to_numpy() for c in ("w1", "w2")))
+            bit = _bit(*(batch[c].to_numpy() for c in names))
             value = np.left_shift(np.uint64(1), bit & np.uint64(63)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int32)), pa.array(value)], names=["place", "bits"])
 
-    merged = pairs.select("w1", "w2").mapInArrow(run, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    merged = phrases.select(*names).mapInArrow(run, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     table[merged["place"].to_numpy(np.int64)] = merged["bits"].to_numpy(np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    return table
+
+
+def _likely(phrases: Phrases, hashes: np.ndarray, bits: np.ndarray, last: int) -> Phrases:
+    """The phrases whose ``last`` (1 or 2) words are in ``bits``; more may pass, but none of these is missing."""
+    bit = _bit(*(hashes[phrases.words[:, -i]] for i in range(last, 0, -1)))
+    return phrases.where((bits[bit >> np.uint64(6)].view(np.uint64) >> (bit & np.uint64(63))) & np.uint64(1) == 1)
 
 
 def _ratio(a: Column, left: Column, right: Column) -> Column:
@@ -145,14 +159,19 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, lang: str =
     words = saved(_counted(index, 1, lambda i, _: i.single_words(), texts=True), "words")
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
     words = words.where(F.col("a") >= least)
-    pairs = saved(_counted(index, 2, lambda i, _: i.grow_front(i.single_words())).where(F.col("a") >= least), "pairs")
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(pairs))
+    share = docs.sparkSession.sparkContext.broadcast
+    known_words = share(_filter(words, "w1"))
 
-    def triples_of(index: FMIndex, hashes: np.ndarray) -> Phrases:
-        def likely(phrases: Phrases) -> Phrases:
-            return phrases.where(frequent.value[_bit(*(hashes[phrases.words[:, i]] for i in (-2, -1)))])
+    def pairs_of(index: FMIndex, hashes: np.ndarray) -> Phrases:
+        known = _likely(index.single_words(), hashes, known_words.value, 1)
+        return _likely(index.grow_back(known), hashes, known_words.value, 1)
+
+    pairs = saved(_counted(index, 2, pairs_of).where(F.col("a") >= least), "pairs")
+    known_pairs = share(_filter(pairs, "w1", "w2"))
 
-        return likely(index.grow_back(likely(index.grow_front(index.single_words()))))
+    def triples_of(index: FMIndex, hashes: np.ndarray) -> Phrases:
+        known = _likely(index.grow_front(_likely(index.single_words(), hashes, known_words.value, 1)), hashes, known_pairs.value, 2)
+        return _likely(index.grow_back(known), hashes, known_pairs.value, 2)
 
     triples = saved(_counted(index, 3, triples_of).where(F.col("a") >= least), "triples")
 
