@@ -12,9 +12,11 @@ count.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ from obsroll.llm.saved import saved
 from obsroll.llm.words import WordHashes
 
 # Words that one task indexes together.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Texts cut into words at a time.
 BLOCK_TEXTS = 200
+# Phrases handed over at a time.
+BLOCK_PHRASES = 50_000
 FILTER_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 _STOP = b"."
@@ -88,19 +92,20 @@ def _counted(index: DataFrame, length: int, make: Callable[[FMIndex, np.ndarray]
     names = [f"w{i + 1}" for i in range(length)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for row in range(batch.num_rows):
                 words = batch["words"][row].as_py().split(b"\n") if len(batch["words"][row].as_py()) else []
-                known = np.append(np.uint64(0), hashes.of(words)).view(np.int64)
+                known = np.fromiter(chain([0], map(xxhash.xxh64_intdigest, words)), np.uint64).view(np.int64)
                 index = FMIndex(*(np.frombuffer(batch[c][row].as_buffer(), np.int32) for c in ("front", "back")))
                 found = make(index, known)
                 found = found.where((found.words > 0).all(1))
-                columns = [pa.array([batch["lang"][row].as_py()] * len(found.count), pa.string())]
-                columns += [pa.array(known[found.words[:, i]]) for i in range(length)] + [pa.array(found.count.astype(np.int64))]
-                if texts:
-                    columns.append(pa.array([words[i - 1].decode() for i in found.words[:, 0]], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", *names, "a", *(["word"] if texts else [])])
+                for start in range(0, len(found.count), BLOCK_PHRASES):
+                    numbers, count = (x[start : start + BLOCK_PHRASES] for x in (found.words, found.count))
+                    columns = [pa.repeat(batch["lang"][row], len(count))]
+                    columns += [pa.array(known[numbers[:, i]]) for i in range(length)] + [pa.array(count.astype(np.int64))]
+                    if texts:
+                        columns.append(pa.array([words[i - 1].decode() for i in numbers[:, 0]], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", *names, "a", *(["word"] if texts else [])])
 
     fields = "lang string, " + "".join(f"{n} long, " for n in names) + "a long" + (", word string" if texts else "")
     return index.mapInArrow(run, fields).groupBy("lang", *names, *(["word"] if texts else [])).agg(F.sum("a").alias("a"))
