@@ -160,7 +160,8 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, lang: str =
     named columns are used.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where("text IS NOT NULL")
-    index = saved(_index(rows), "word-index")
+    # Readers and writers hold one row group, and these rows have megabytes each.
+    index = saved(_index(rows), "word-index", **{"parquet.block.row.count.limit": 4})
     words = saved(_counted(index, 1, lambda i, _: i.single_words(), texts=True), "words")
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
     words = words.where(F.col("a") >= least)
