@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from obsroll.operators import intake, rollup
 from obsroll.operators.stream_rollup import emitted_windows, late_rows, replay_windows
 from obsroll.operators.watermark import arrival_scan
+from obsroll.plans.archive import write_results
 from obsroll.plans.topic import RESULT_COLUMNS, batch_results, decoded, parsed_records
 from obsroll.sources.messages import rejects
 from obsroll.schema import SERVICE_NAME
@@ -145,16 +146,27 @@ def stream_watermark(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS
     return scanned.select(*RECORD_KEY, "arrival_rank", F.col("wm_through_ms").alias("watermark_ms"))
 
 
+def set_aside_future(spark: SparkSession, base: str, now_ms: int, out_dir: str) -> DataFrame:
+    """Write the observations dated after the clock to the quarantine in ``out_dir``, whole, so that they can be replayed."""
+    intake.future_rows(decoded(spark, base), now_ms).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
 def future_guard(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
     """Observations set aside because their event time is after the clock."""
-    future = intake.future_rows(decoded(spark, base), now_ms)
+    future = set_aside_future(spark, base, now_ms, scratch_path(spark, "future_guard"))
     return future.select(*RECORD_KEY, "obs_index", "cid", "event_time_ms", "reason")
 
 
 def future_replay(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
-    """Batch summary of the set-aside future rows, once their time is known."""
-    future = intake.future_rows(decoded(spark, base), now_ms).withColumn("v", intake.parse_reading(F.col("value")))
-    return batch_results(future, "event_time_ms").select(*RESULT_COLUMNS)
+    """Batch summary of the set-aside future rows, once their time is known, published like the main job's results."""
+    out_dir = scratch_path(spark, "future_replay")
+    future = set_aside_future(spark, base, now_ms, out_dir).withColumn("v", intake.parse_reading(F.col("value")))
+    long = batch_results(future, "event_time_ms", with_metadata=True)
+    long.select(*RESULT_COLUMNS, "value", "meta").write.mode("overwrite").parquet(f"{out_dir}/results")
+    results = spark.read.parquet(f"{out_dir}/results")
+    write_results(results, f"{out_dir}/topic")
+    return results.select(*RESULT_COLUMNS)
 
 
 def replay_rejects(spark: SparkSession, base: str, now_ms: int = REPLAY_NOW_MS) -> DataFrame:
