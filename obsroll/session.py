@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,12 +41,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
     return f"{root}/obsroll/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return path if os.path.isabs(path) else None

@@ -56,3 +56,14 @@ def test_extreme_times_do_not_fail(spark):
     got = df.select(window_start_ms(F.col("on"), 60000).alias("m")).collect()
     assert got[0].m is None
     assert got[1].m == 9223372036854775807 - 9223372036854775807 % 60000
+
+
+def test_watermark_clock_never_runs_before_1970(spark):
+    from obsroll.functions.windows import watermark_clock
+    from obsroll.schema import MAX_EPOCH_MS
+
+    times = [-MAX_EPOCH_MS, -60_001, -60_000, -1, 0, 59_999, 60_000, MAX_EPOCH_MS]
+    rows = spark.createDataFrame([(t,) for t in times], "t long").select("t", F.unix_millis(watermark_clock(F.col("t"))).alias("c")).collect()
+    clock = {r.t: r.c for r in rows}
+    assert min(clock.values()) > 0
+    assert [clock[t] - clock[0] for t in times[1:-1]] == [-2, -1, -1, 0, 0, 1]
