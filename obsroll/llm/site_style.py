@@ -5,14 +5,17 @@ an element's place among the elements around it, with its classes. A node is
 important when pages differ in it, in how it is laid out or in what it says;
 entropy over the site's pages measures both. Branches of low importance (menus,
 banners, notices) are removed from every page of the site. Elements whose tag,
-role or class says that they are no article text go on every site, also on one
-with too few pages to compare.
+role or whole class name says that they are no article text go on every site, also
+on one with too few pages to compare. A class name that only contains such a word
+(``related-work``, ``has-sidebar``) decides nothing: there the style tree does.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -27,16 +30,23 @@ MIN_IMPORTANCE = 0.6
 MIN_PAGES = 5
 # How much each layout of a node counts for its importance, against what it says.
 LAYOUT_WEIGHT = 0.1
+# Elements nested deeper than this are judged with the one around them at this depth.
+MAX_DEPTH = 32
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|svg|math|iframe|object|title|textarea|select)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
+    |<(?P<raw>script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|title|textarea|select)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
     |<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[/!?a-z][^>]*+>""",
     re.S | re.I | re.X,
 )
 _ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+    # Formulas.
+    " math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup"
+    " mtable mtd mtext mtr munder munderover semantics".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An element that ends where the next of these begins.
 _ENDS = {
@@ -46,83 +56,127 @@ _ENDS = {
 # Elements, roles and class words that mark something other than article text.
 _ASIDE_TAGS = set("nav footer aside form button dialog menu head".split())
 _ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu".split())
-_ASIDE_WORDS = set(
-    "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav navbar navigation breadcrumb breadcrumbs"
+_ADVERT_WORDS = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion".split())
+_ASIDE_WORDS = _ADVERT_WORDS | set(
+    "banner menu nav navbar navigation breadcrumb breadcrumbs"
     " sidebar footer masthead comment comments disqus cookie cookies consent gdpr notice notices popup modal newsletter subscribe"
     " signup login share sharing social related recommended widget pagination".split()
 )
+# Words that say where or in what shape an element stands, not what it is.
+_PLACE_WORDS = set("area bar bottom box container left list right section site slot top wrapper".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _marked(words: set[str], marks: set[str]) -> bool:
+    """Whether a class name consists of marks, and perhaps of words for a place."""
+    return bool(words & marks) and words <= marks | _PLACE_WORDS
+
+
 def _named(attributes: str, name: str, in_article: bool) -> tuple[str, bool]:
-    """An element's name in the tree, and whether it is marked as no article text."""
+    """An element's name in the tree, and whether it is marked as no article text.
+
+    Inside a line of text only adverts and hidden parts are marked by class.
+    """
     aside = name in _ASIDE_TAGS or (name == "header" and not in_article)
     if not attributes:
         return name, aside
     said = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
-    labels = f"{said.get('class', '')} {said.get('id', '')}"
-    words = {w.lower() for w in _WORD.findall(labels)}
-    aside |= bool(words & _ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-    aside |= said.get("role", "").lower() in _ASIDE_ROLES or "hidden" in said or said.get("aria-hidden") == "true"
+    words, own = ({w.lower() for w in _WORD.findall(said.get(k, ""))} for k in ("class", "id"))
+    marks = _ADVERT_WORDS if name in _INLINE else _ASIDE_WORDS
+    aside |= (_marked(words, marks) or _marked(own, marks)) and name not in ("html", "body", "article", "main")
+    aside |= said.get("role", "").lower() in _ASIDE_ROLES or "hidden" in said
+    aside |= said.get("aria-hidden") == "true" and name not in _INLINE
     aside |= "display:none" in said.get("style", "").replace(" ", "").lower()
-    return ".".join([name, *sorted(words)]), aside
+    return ".".join([name, *sorted(words | own)]), aside
+
+
+class _Open(NamedTuple):
+    """An element that is not closed yet."""
+
+    tag: str
+    aside: bool  # it or one above is set aside
+    in_article: bool
+    node: int
+    depth: int
 
 
 class Page:
-    """The blocks of a page in order: ``(path, text)``, and each path's child elements."""
+    """The blocks of a page in order, as ``(node, text)``.
+
+    A node is a hash of the site and of the names from the page's root down.
+    ``children`` has the names of each node's child elements, and ``above`` the
+    node itself and those around it that may be removed: not the page's own
+    frame, nor what is named as its article.
+    """
 
-    def __init__(self, html: str):
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.children: dict[tuple[str, ...], list[str]] = {(): []}
-        stack: list[tuple[str, bool]] = []  # tag, and whether it or one above is set aside
-        path: tuple[str, ...] = ()
+    def __init__(self, html: str, site: str = ""):
+        root = _Open("", False, False, _hash(site), 0)
+        self.blocks: list[tuple[int, str]] = []
+        self.children: dict[int, list[str]] = {root.node: []}
+        self.above: dict[int, tuple[int, ...]] = {root.node: ()}
+        stack = [root]
+        tags: Counter[str] = Counter()  # of the stack
         text: list[str] = []
         at = 0
 
         def flush() -> None:
             if text:
-                if not (stack and stack[-1][1]) and (words := unescape("".join(text)).split()):
-                    self.blocks.append((path, " ".join(words)))
+                if words := unescape("".join(text)).split():
+                    self.blocks.append((stack[-1].node, " ".join(words)))
                 text.clear()
 
+        def close() -> None:
+            tags[stack.pop().tag] -= 1
+
         for tag in _TAG.finditer(html):
-            if tag.start() > at:
+            if tag.start() > at and not stack[-1].aside:
                 text.append(html[at : tag.start()])
             at = tag.end()
             name = (tag["name"] or "").lower()
-            if not name or name in _INLINE:
+            if not name:
                 continue
+            inline = name in _INLINE
             if name in _VOID:
-                text.append(" ")
+                if not inline:
+                    text.append(" ")
                 continue
-            flush()
+            if not inline:
+                flush()
             if tag["close"]:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == name:
-                        del stack[i:]
-                        path = path[:i]
+                # An inline end tag closes nothing beyond the block it stands in.
+                while tags[name] and (not inline or stack[-1].tag in _INLINE):
+                    found = stack[-1].tag == name
+                    close()
+                    if found:
                         break
                 continue
-            while stack and stack[-1][0] in _ENDS and ((ends := _ENDS[stack[-1][0]]) is None or name in ends):
-                stack.pop()
-                path = path[:-1]
-            label, aside = _named(tag["attributes"], name, any(t in ("article", "main") for t, _ in stack))
-            aside |= bool(stack) and stack[-1][1]
-            stack.append((name, aside))
-            self.children[path].append(label) if path in self.children else self.children.update({path: [label]})
-            path = (*path, label)
-        text.append(html[at:])
+            if inline:
+                # Of the elements inside a line, only what is set aside matters.
+                if stack[-1].tag in _INLINE or (tag["attributes"] and _named(tag["attributes"], name, True)[1]):
+                    stack.append(stack[-1]._replace(tag=name, aside=True))
+                    tags[name] += 1
+                continue
+            while stack[-1].tag in _ENDS and ((ends := _ENDS[stack[-1].tag]) is None or name in ends):
+                close()
+            around = stack[-1]
+            label, aside = _named(tag["attributes"], name, around.in_article)
+            node = around.node
+            if around.depth < MAX_DEPTH:
+                self.children[node].append(label)
+                node = _hash(f"{node}/{label}")
+                if node not in self.above:
+                    frame = name in ("html", "body", "article", "main")
+                    self.above[node] = self.above[around.node] if frame else (*self.above[around.node], node)
+                    self.children[node] = []
+            stack.append(_Open(name, aside or around.aside, around.in_article or name in ("article", "main"), node, around.depth + 1))
+            tags[name] += 1
+        if not stack[-1].aside:
+            text.append(html[at:])
         flush()
 
 
-def _key(host: str, path: tuple[str, ...]) -> int:
-    return xxhash.xxh64_intdigest(f"{host}\n{'/'.join(path)}") - (1 << 63)
-
-
-def _above(path: tuple[str, ...]) -> list[tuple[str, ...]]:
-    """The path and all above it that may be removed: not the page's own frame, nor what is named as its article."""
-    ways = [path[:i] for i in range(1, len(path) + 1)]
-    return [w for w in ways if w[-1].split(".")[0] not in ("html", "body", "article", "main")]
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
 def low_importance(pages: DataFrame, host: str, html: str, min_importance: float, min_pages: int) -> DataFrame:
@@ -136,14 +190,12 @@ def low_importance(pages: DataFrame, host: str, html: str, min_importance: float
         def make(columns: list[pa.Array]) -> list[list]:
             out: list[list] = [[], [], []]
             for name, source in zip(columns[0].to_pylist(), columns[1].to_pylist(), strict=True):
-                page, layouts, said, blocks = Page(source or ""), {}, set(), xxhash.xxh64()
-                for path, text in page.blocks:
-                    blocks.update(f"{'/'.join(path)}\n{text}\n".encode("utf-8", "replace"))
-                    says = xxhash.xxh64_intdigest(text) - (1 << 63)
-                    for way in _above(path):
-                        node = _key(name, way)
-                        said.add((node, says))
-                        layouts[node] = xxhash.xxh64_intdigest("/".join(page.children.get(way, ()))) - (1 << 63)
+                page, said, blocks = Page(source or "", name), set(), xxhash.xxh64()
+                for place, text in page.blocks:
+                    blocks.update(f"{place}\n{text}\n".encode("utf-8", "replace"))
+                    says = _hash(text)
+                    said.update((node, says) for node in page.above[place])
+                layouts = {node: _hash("/".join(page.children[node])) for node in {node for node, _ in said}}
                 out[0].append([{"node": n, "kind": 0, "value": v} for n, v in layouts.items()])
                 out[1].append([{"node": n, "kind": 1, "value": v} for n, v in said])
                 out[2].append(blocks.intdigest() - (1 << 63))
@@ -191,11 +243,9 @@ def main_text(
         def make(columns: list[pa.Array]) -> list[list]:
             texts = []
             for name, source, low in zip(*(c.to_pylist() for c in columns), strict=True):
-                page, low, kept = Page(source or ""), set(low or ()), {}
-                for path, _ in page.blocks if low else ():
-                    if path not in kept:
-                        kept[path] = not any(_key(name, way) in low for way in _above(path))
-                texts.append(" ".join(text for path, text in page.blocks if kept.get(path, True)))
+                page, low = Page(source or "", name), set(low or ())
+                kept = {place: low.isdisjoint(above) for place, above in page.above.items()}
+                texts.append(" ".join(text for place, text in page.blocks if kept[place]))
             return [texts]
 
         return make

@@ -1,3 +1,5 @@
+import tracemalloc
+
 from pyspark.sql import functions as F
 
 from obsroll.llm.site_style import Page, main_text
@@ -37,4 +39,31 @@ def test_copies_of_a_page_are_no_frame(spark):
 
 
 def test_blocks_know_their_place():
-    assert [(p[-1], t) for p, t in Page("<ul><li>a<li><p>b</ul>c").blocks[:2]] == [("li", "a"), ("p", "b")]
+    page = Page("<ul><li>a<li>b<li><p>c</ul>d")
+    assert [text for _, text in page.blocks] == ["a", "b", "c", "d"]
+    a, b, c, d = (node for node, _ in page.blocks)
+    assert a == b
+    assert page.above[c] == (*page.above[a], c) and page.above[d] == ()
+
+
+def test_words_in_class_names_delete_no_text():
+    kept = [
+        '<div class="content has-sidebar"><p>Text</p></div>', '<div class="post no-comments">Text</div>', '<h2 id="related-work">Text</h2>',
+        '<div class="social-history">Text</div>', '<p><math><mi>Te</mi><mo>xt</mo><annotation>TeX</annotation></math></p>',
+        '<pre><span class="token comment">Text</span></pre>', '<p>Te<a class="share">xt</a></p>', "<p>Te<wbr>xt</p>",
+    ]
+    assert [[t for _, t in Page(h).blocks] for h in kept] == [["Text"]] * len(kept)
+    gone = [
+        '<div class="cookie-notice">No</div>', '<div class="site-footer">No</div>', '<section id="comments" class="dark"><p>No</p></section>',
+        '<p><span class="advert">No <span>more</span> of it</span></p>', "<p><span hidden>No</span></p>", '<span class="ad">No<p>not here</p></span>',
+    ]
+    assert [Page(f"<div>{h}</div><p>Text").blocks[0][1] for h in gone] == ["Text"] * len(gone)
+    assert Page('<p>One <b class="ad">two</p><p>three</b> four').blocks[1][1] == "three four"
+
+
+def test_deep_nesting_takes_little_memory():
+    tracemalloc.start()
+    page = Page("<div>x" * 100_000 + "</p>" * 100_000 + "</div>" * 99_999 + "<p>end")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(page.blocks) == 100_001 and len(page.above) < 100 and peak < 100 << 20
