@@ -3,7 +3,8 @@
 Mail and forum replies repeat what they answer behind ``>`` marks, one for each
 level. Quoted passages are recognised by the hashes of their normalised text, as a
 whole, by paragraph and by line, among the messages of the same conversation. This
-tells who answers whom; the quotes themselves are then no longer needed.
+tells who answers whom; these quotes are then no longer needed. What no message of the
+conversation said stays in the text, since it may be no quote at all.
 """
 
 from __future__ import annotations
@@ -26,16 +27,37 @@ def _normal(text: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def passages(text: Column) -> Column:
-    """The text as an array of ``(level, text)``: neighbouring lines of one quote level make one passage."""
-    line = F.transform(
+def with_passages(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the array ``__passages`` of ``(level, text, lines)``: neighbouring lines of one quote level.
+
+    ``lines`` still has the quote marks. A line that only says whose the quote below
+    it is has level -1.
+    """
+    lines = F.transform(
         F.split(text, "\n"),
         lambda x: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 1), "[^>]", "")).alias("level"),
             F.regexp_replace(x, _MARKS + "[ \t]?", "").alias("text"),
+            x.alias("line"),
         ),
     )
-    return F.filter(line, lambda x: (x["level"] > 0) | ~x["text"].rlike(_ATTRIBUTION))
+    below = lambda i: F.coalesce(F.get("__lines", i + 1)["level"], F.lit(0))
+    blank = lambda i: F.trim(F.get("__lines", i + 1)["text"]) == ""
+    credits = lambda x, i: x["text"].rlike(_ATTRIBUTION) & ((below(i) > x["level"]) | (blank(i) & (below(i + 1) > x["level"])))
+    levels = F.transform("__lines", lambda x, i: F.when(credits(x, i), -1).otherwise(x["level"]))
+    starts = "filter(sequence(0, size(__levels) - 1), i -> i = 0 OR __levels[i - 1] <> __levels[i])"
+    part = "slice(__lines, at + 1, coalesce(get(__starts, i + 1), size(__lines)) - at)"
+    joined = f"""transform(__starts, (at, i) -> struct(__levels[at] AS level,
+        array_join(transform({part}, x -> x.text), '\n') AS text, array_join(transform({part}, x -> x.line), '\n') AS lines))"""
+    split = df.withColumn("__lines", lines).withColumn("__levels", levels).withColumn("__starts", F.expr(starts))
+    return split.withColumn("__passages", F.expr(joined)).drop("__lines", "__levels", "__starts")
+
+
+def _without_found(passages: str, found: str) -> Column:
+    """The text of ``passages`` without those whose numbers are in ``found``, and without the lines that announce them."""
+    next_found = f"(array_contains({found}, i + 1) OR (trim({passages}[i + 1].text) = '' AND array_contains({found}, i + 2)))"
+    kept = f"filter({passages}, (x, i) -> NOT (array_contains({found}, i) OR (x.level < 0 AND {next_found})))"
+    return F.regexp_replace(F.expr(f"array_join(transform({kept}, x -> x.lines), '\n')"), r"^\s+|\s+$", "")
 
 
 def _length(text: Column) -> Column:
@@ -64,20 +86,13 @@ def _covered(quoted: DataFrame, said: DataFrame) -> DataFrame:
     return by_passage.where(F.col("length") >= MIN_COVERED * F.col("whole"))
 
 
-def _runs(lines: str) -> Column:
-    """Joins neighbouring lines of one level, given the name of a column of ``passages`` lines."""
-    starts = f"filter(sequence(0, size({lines}) - 1), i -> i = 0 OR {lines}[i - 1].level <> {lines}[i].level)"
-    begin = f"transform({starts}, i -> struct(i AS at, {lines}[i].level AS level))"
-    return F.when(F.size(lines) > 0, F.expr(begin))
-
-
 def link_replies(
     messages: DataFrame, conversation: str = "conv_id", order: str = "turn", text: str = "text"
 ) -> DataFrame:
     """Every distinct message with the message it answers, in reply order.
 
-    Columns: those of ``messages``, with quotes and their attribution lines
-    removed from ``text``; then ``message_id``, ``reply_to`` (the ``message_id``
+    Columns: those of ``messages``, with the quotes whose source was found, and
+    their attribution lines, removed from ``text``; then ``message_id``, ``reply_to`` (the ``message_id``
     that its outermost known quotes come from, whole or in part; the message
     that has most of them, then the latest wins), ``thread`` (the ``message_id`` at the start) and
     ``depth`` (replies from there). Sorted by conversation, ``thread``, ``depth``
@@ -89,13 +104,8 @@ def link_replies(
     """
     names = [c for c in messages.columns if c not in ("message_id", "reply_to", "thread", "depth")]
     rows = messages.select(*names).distinct().withColumn("message_id", F.xxhash64(*names))
-    lines = rows.select(
-        "message_id", F.col(conversation).alias("conv"), F.col(order).alias("at"), passages(F.col(text)).alias("lines")
-    ).where("size(lines) > 0")
-    begun = lines.withColumn("starts", _runs("lines"))
-    joined = """transform(starts, (s, i) -> struct(s.level AS level,
-        array_join(transform(slice(lines, s.at + 1, coalesce(get(starts, i + 1).at, size(lines)) - s.at), x -> x.text), '\n') AS text))"""
-    runs = begun.select("message_id", "conv", "at", F.posexplode(F.expr(joined)).alias("run", "passage"))
+    split = with_passages(rows.select("message_id", F.col(conversation).alias("conv"), F.col(order).alias("at"), F.col(text).alias("text")), "text")
+    runs = split.select("message_id", "conv", "at", F.posexplode("__passages").alias("run", "passage"))
     pieces = saved(
         runs.where("conv IS NOT NULL AND at IS NOT NULL")
         .select(
@@ -106,13 +116,15 @@ def link_replies(
         "passages",
     )
     said = pieces.where("level = 0").select("conv", "hash", F.col("at").alias("said_at"), F.col("message_id").alias("said_by")).distinct()
-    covered = _covered(pieces.where("level > 0"), said).groupBy("message_id", "level", "said_at", "said_by").agg(F.sum("length").alias("length"))
+    sources = saved(_covered(pieces.where("level > 0"), said), "sources")
+    covered = sources.groupBy("message_id", "level", "said_at", "said_by").agg(F.sum("length").alias("length"))
     best = F.max_by("said_by", F.struct(-F.col("level"), "length", "said_at", "said_by"))
     parents = covered.groupBy("message_id").agg(best.alias("reply_to"))
     place = _depths(rows.select("message_id").join(saved(parents, "replies"), "message_id", "left"))
-    own = F.filter(passages(F.col(text)), lambda x: x["level"] == 0)
-    clean = F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+$", "")
-    return rows.withColumn(text, clean).join(place, "message_id").select(*names, "message_id", "reply_to", "thread", "depth")
+    found = sources.groupBy("message_id").agg(F.collect_set("run").alias("__found"))
+    linked = rows.join(place, "message_id").join(found, "message_id", "left").withColumn("__found", F.coalesce("__found", F.array().cast("array<int>")))
+    clean = with_passages(linked, text).withColumn(text, _without_found("__passages", "__found"))
+    return clean.select(*names, "message_id", "reply_to", "thread", "depth")
 
 
 def _depths(replies: DataFrame) -> DataFrame:

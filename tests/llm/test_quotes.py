@@ -25,8 +25,9 @@ def test_nested_quotes_give_reply_order(spark):
     assert {t: turn.get(r.reply_to) for t, r in one.items()} == {0: None, 1: 0, 2: 1, 3: 0, 4: None}
     assert {t: (turn[r.thread], r.depth) for t, r in one.items()} == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (0, 1), 4: (4, 0)}
     assert one[1].text == "Yes." and one[2].text == "Me too." and one[3].text == "Another answer\nGood."
+    assert one[4].text == "> never said\nWhat?"
     assert all(r.reply_to is None and r.depth == 0 for r in found if r.conv_id != 1)
-    assert {r.text for r in found if r.conv_id == 2} == {"Yes.", None, "", "no turn"}
+    assert {r.text for r in found if r.conv_id == 2} == {"Yes.", None, "", "> Yes.\nno turn"}
 
 
 def test_long_chain_and_empty_table(spark):
@@ -50,3 +51,18 @@ def test_quotes_of_parts(spark):
     found = link_replies(spark.createDataFrame(rows, SCHEMA)).collect()
     turn = {r.message_id: r.turn for r in found}
     assert {r.turn: turn.get(r.reply_to) for r in found} == {0: None, 1: None, 2: 0, 3: 0, 4: 1, 5: 0, 6: None}
+
+
+def test_only_known_quotes_are_removed(spark):
+    # Made-up mail turns.
+    rows = [
+        (1, 0, "a", "How do I print?"),
+        (1, 1, "b", "> How do I print?\nType this:\n>>> print(1)\n1"),
+        (1, 2, "c", "On this Knuth wrote:\na whole book."),
+        (1, 3, "d", "On Monday, a wrote:\n\n> How do I print?\n\nOn paper.\nOn Friday, x wrote:\n> something else"),
+        (1, 4, "e", "> On Monday, a wrote:\n> > How do I print?\n> On paper.\nThanks."),
+    ]
+    found = {r.turn: r.text for r in link_replies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1] == "Type this:\n>>> print(1)\n1" and found[2] == rows[2][3]
+    assert found[3] == "On paper.\nOn Friday, x wrote:\n> something else"
+    assert found[4] == "Thanks."
