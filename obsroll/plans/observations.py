@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obsroll.functions.readings import parse_reading
 from obsroll.functions.windows import midpoint_ms, window_start_ms
-from obsroll.operators import filters, rollup
+from obsroll.operators import filters, rollup, timeline
 from obsroll.schema import NUMERIC_TYPE, OBSERVATION_FIELDS, SERVICE_NAME, UNIT_MS
 from obsroll.session import configure
 from obsroll.sources.messages import encode
@@ -160,6 +160,22 @@ def rollup_gaps(spark: SparkSession, base: str) -> DataFrame:
     return rollup.minute_gaps(_kept(spark, base))
 
 
+def time_weighted_average(spark: SparkSession, base: str) -> DataFrame:
+    """Average of each numeric series per minute and hour by how long each reading
+    held: plain averages mislead for sensors that report irregularly."""
+    found = rollup.with_window_timestamp(timeline.time_weighted(_kept(spark, base)))
+    return found.select("cid", "unit", "window_start", "v", "covered_ms")
+
+
+def state_history(spark: SparkSession, base: str) -> DataFrame:
+    """Boolean and text series, which have no rollups, as stretches of unchanged
+    state, for uptime and fault reports."""
+    configure(spark)
+    rows = filters.drop_derived(read_observations(spark, base), SERVICE_NAME)
+    states = rows.where(F.col("dataType").isin("Boolean", "String") & F.col("on").isNotNull() & F.col("value").isNotNull())
+    return timeline.stretches(states).select("cid", "dataType", "from_ms", "until_ms", "value", "readings")
+
+
 # Expected-result SQL (DuckDB, over the tables registered as views by name) stating
 # what the queries above return; tests compare the queries with it.
 
@@ -272,3 +288,24 @@ n AS (SELECT cid, window_start_ms, lead(window_start_ms) OVER (PARTITION BY cid
 SELECT cid, window_start_ms + 60000 AS gap_start_ms, nxt AS gap_end_ms,
        (nxt - window_start_ms) // 60000 - 1 AS missing_minutes
 FROM n WHERE nxt - window_start_ms > 60000"""
+
+TIME_WEIGHTED_SQL = f"""
+WITH {KEPT_ROWS_SQL},
+r AS (SELECT cid, on_ms, max(v) AS v FROM kept WHERE isfinite(v) GROUP BY ALL),
+held AS (SELECT *, lead(on_ms) OVER (PARTITION BY cid ORDER BY on_ms) AS until_ms FROM r),
+w AS (SELECT DISTINCT cid, unit, d, on_ms - ((on_ms % d) + d) % d AS start_ms FROM r, units),
+parts AS (
+  SELECT w.*, h.v, least(coalesce(h.until_ms, start_ms + d), start_ms + d) - greatest(h.on_ms, start_ms) AS ms
+  FROM w JOIN held h ON h.cid = w.cid AND h.on_ms < start_ms + d AND (h.until_ms IS NULL OR h.until_ms > start_ms))
+SELECT cid, unit, make_timestamp(start_ms * 1000) AS window_start, sum(v * ms) / sum(ms) AS v, sum(ms)::BIGINT AS covered_ms
+FROM parts GROUP BY cid, unit, start_ms"""
+
+STATE_HISTORY_SQL = """
+WITH r AS (
+  SELECT cid, dataType, "on", value FROM observations
+  WHERE cid IS NOT NULL AND strpos(cid, 'aggregator') = 0 AND dataType IN ('Boolean', 'String') AND "on" IS NOT NULL AND value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cid, dataType, "on" ORDER BY systemOn DESC NULLS LAST, value DESC) = 1),
+c AS (SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY cid, dataType ORDER BY "on") AS begins FROM r),
+g AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY cid, dataType ORDER BY "on") AS nr FROM c),
+s AS (SELECT cid, dataType, nr, min("on") AS from_ms, any_value(value) AS value, count(*) AS readings FROM g GROUP BY ALL)
+SELECT cid, dataType, from_ms, lead(from_ms) OVER (PARTITION BY cid, dataType ORDER BY from_ms) AS until_ms, value, readings FROM s"""

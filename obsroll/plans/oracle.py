@@ -25,4 +25,6 @@ ORACLE_SQL = {
     "resume_positions": offsets.RESUME_POSITIONS_SQL,
     "consumer_lag": offsets.CONSUMER_LAG_SQL,
     "rollup_gaps": observations.ROLLUP_GAPS_SQL,
+    "time_weighted_average": observations.TIME_WEIGHTED_SQL,
+    "state_history": observations.STATE_HISTORY_SQL,
 }

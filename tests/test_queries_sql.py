@@ -32,6 +32,8 @@ QUERIES = {
     "resume_positions": offsets.resume_positions,
     "consumer_lag": offsets.consumer_lag,
     "rollup_gaps": observations.rollup_gaps,
+    "time_weighted_average": observations.time_weighted_average,
+    "state_history": observations.state_history,
 }
 
 
