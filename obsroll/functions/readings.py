@@ -25,13 +25,23 @@ def parse_reading(value: Column) -> Column:
     return F.when(is_numeric_text(value), F.trim(value).try_cast("double"))
 
 
-def reading_text(v: Column, stat: Column | str | None = None) -> Column:
-    """Text form of a statistic as published: integer text for COUNT, Java
-    double text (``2.0``, ``1.0E7``, ``NaN``) for the others.
+def double_text(v: Column) -> Column:
+    """The shortest digits that read back exactly, in Java's forms (``2.0``, ``1.0E7``, ``NaN``).
 
-    Spark's double-to-string cast already produces Java's forms.
+    Before version 19, Java gives some doubles digits too many: 2e23 as
+    ``1.9999999999999998E23``. Only numbers from 2^53 on are affected, so the
+    others don't pay for trying fewer digits.
     """
-    as_double = v.cast("double").cast("string")
+    large = F.when((F.abs(v) >= 2.0**53) & (F.abs(v) < float("inf")), F.sequence(F.lit(1), F.lit(16)))
+    tried = F.transform(large, lambda n: F.call_function("format_string", F.concat(F.lit("%."), n, F.lit("e")), v))
+    shortest = F.get(F.filter(tried, lambda text: text.cast("double") == v), F.lit(0))
+    return F.coalesce(F.replace(shortest, F.lit("e+"), F.lit("E")), v.cast("string"))
+
+
+def reading_text(v: Column, stat: Column | str | None = None) -> Column:
+    """Text form of a statistic as published: integer text for COUNT, Java
+    double text (``2.0``, ``1.0E7``, ``NaN``) for the others."""
+    as_double = double_text(v.cast("double"))
     if stat is None:
         return as_double
     stat_col = F.col(stat) if isinstance(stat, str) else stat

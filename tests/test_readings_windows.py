@@ -1,8 +1,9 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from obsroll.functions.readings import parse_reading, reading_text
+from obsroll.functions.readings import double_text, parse_reading, reading_text
 from obsroll.functions.windows import window_start_ms
 from helpers import T0
 
@@ -67,3 +68,15 @@ def test_watermark_clock_never_runs_before_1970(spark):
     clock = {r.t: r.c for r in rows}
     assert min(clock.values()) > 0
     assert [clock[t] - clock[0] for t in times[1:-1]] == [-2, -1, -1, 0, 0, 1]
+
+
+def test_number_texts_are_the_shortest_that_read_back(spark):
+    draw = random.Random(3)
+    known = {2e23: "2.0E23", -2e23: "-2.0E23", 8.41e21: "8.41E21", 1e23: "1.0E23", 0.1: "0.1", 1e7: "1.0E7", 1 / 3: "0.3333333333333333", -0.0: "-0.0"}
+    doubles = [*known, *(float(f"{draw.choice([1, -1]) * draw.randrange(1, 10 ** draw.randrange(1, 18))}e{draw.randrange(-300, 290)}") for _ in range(20_000))]
+    doubles += [draw.uniform(-1e4, 1e4) for _ in range(5_000)]
+    got = {r.v: r.text for r in spark.createDataFrame([(d,) for d in doubles], "v double").select("v", double_text(F.col("v")).alias("text")).collect()}
+    assert {v: got[v] for v in known} == known
+    digits = lambda text: len(text.lower().split("e")[0].replace("-", "").replace(".", "").strip("0"))
+    wrong = [(v, t) for v, t in got.items() if float(t) != v or digits(t) > digits(repr(v))]
+    assert wrong == []
