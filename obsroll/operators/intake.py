@@ -41,6 +41,21 @@ def future_rows(flat: DataFrame, now_ms: int | Column, service: str = SERVICE_NA
     return rows.where(F.col("event_time_ms") > F.lit(now_ms)).withColumn("reason", F.lit(FUTURE_REASON))
 
 
+def used_records(parsed: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
+    """The parsed records that the batch job needs: those with an observation to
+    summarise or something to reject. The payload stays only for rejects.
+
+    Most records of a topic that the job publishes to are its own output. They
+    go here, before any shuffle.
+    """
+    rejected = F.col("obs").isNull() | F.exists("obs", lambda o: reject_reason(o).isNotNull())
+    rows = parsed.select(*RECORD_KEY, "payload_text", "obs", "event_time_ms", rejected.alias("_rejected"))
+    # Asked only of records without rejects.
+    counted = F.exists("obs", lambda o: summarisable(o["cid"], o["dataType"], F.lit(None).cast("string"), service))
+    payload = F.when(F.col("_rejected"), F.col("payload_text"))
+    return rows.where(F.col("_rejected") | counted).withColumn("payload_text", payload).drop("_rejected")
+
+
 def record_accepted_time(obs: Column, event_time: Column, service: str = SERVICE_NAME, now_ms: int | Column | None = None) -> Column:
     """A record's event time when it holds at least one accepted observation
     (the time that moves the watermark), else null. Works on the raw array,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsroll.operators import archive, filters, rollup
-from obsroll.operators.publish import publish_messages
+from obsroll.operators.publish import publish_messages, write_messages
 from obsroll.schema import SERVICE_NAME
 from obsroll.session import configure, scratch_path
 from obsroll.sources.tables import read_archive, read_observations
@@ -24,7 +24,7 @@ def derived_long(observations: DataFrame, service: str = SERVICE_NAME, with_meta
 
 def write_results(long: DataFrame, out_dir: str) -> None:
     """Write derived rows as observation messages (key, UTF-8 JSON value) to a folder."""
-    publish_messages(long).write.mode("overwrite").json(out_dir)
+    write_messages(publish_messages(long), out_dir)
 
 
 def downsample_observations(spark: SparkSession, observations: DataFrame, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from obsroll.functions.windows import ms_to_timestamp
 from obsroll.operators import intake, rollup
 from obsroll.schema import SERVICE_NAME
 from obsroll.plans.archive import write_results
-from obsroll.session import checkpoint_root, configure, scratch_path
+from obsroll.session import configure, scratch_path
 from obsroll.sources import messages as msg
 from obsroll.sources.messages import rejects
 from obsroll.sources.tables import read_if_there, read_messages
@@ -123,9 +123,10 @@ def downsample_messages(spark: SparkSession, records: DataFrame, out_dir: str, t
     (``out_dir/quarantine``), drop own output, keep numbers, summarise per
     minute and hour, and publish derived observations (``out_dir/topic``).
     Returns the result rows read back from ``out_dir/results``."""
-    parsed = msg.parse_records(msg.distinct_records(records))
-    # Parsed once, read twice (quarantine and results): pin it, without the raw bytes.
-    parsed = parsed.select(*msg.RECORD_KEY, "payload_text", "obs", "event_time_ms").checkpoint(eager=True)
+    # Parsed once, read twice (quarantine and results): keep it.
+    used = msg.distinct_records(intake.used_records(msg.parse_records(records)))
+    used.write.mode("overwrite").parquet(f"{out_dir}/records")
+    parsed = spark.read.schema(used.schema).parquet(f"{out_dir}/records")
     rejects(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     accepted = intake.accepted_observations(msg.flatten(parsed))
     long = batch_results(accepted, time_col, with_metadata=True)
@@ -139,7 +140,6 @@ def downsample_batch(spark: SparkSession, base: str) -> DataFrame:
     """Batch run of the whole job over the topic export; observations inherit
     their record's event time."""
     configure(spark)
-    checkpoint_root(spark)
     return downsample_messages(spark, read_messages(spark, base), scratch_path(spark, "downsample_batch"))
 
 
