@@ -1,15 +1,25 @@
 """What the jobs write takes little disk: compressed messages, and no copies of their own output."""
 
 import json
+from pathlib import Path
 
-from helpers import T0, payload, records_frame
-from obsroll.plans import topic
+from helpers import MESSAGE_SCHEMA, T0, payload, records_frame
+from obsroll.operators.publish import read_published
+from obsroll.plans import live, topic
+from obsroll.streaming.job import StreamSettings, start_topic_stream
 
 
 def reading(minute, cid="a", value="1.5"):
     return {"cid": cid, "on": T0 + minute * 60_000, "value": value, "dataType": "Number", "attributes": {"room": "1"}}
 
 
+def assert_small(spark, folder, messages):
+    """The folder holds so many messages, in a quarter of their text's size at most."""
+    texts = [r.payload for r in read_published(spark, folder).collect()]
+    assert len(texts) == messages and all("value" in json.loads(t) for t in texts)
+    assert 4 * sum(f.stat().st_size for f in Path(folder).rglob("part-*")) < sum(map(len, texts))
+
+
 def test_batch_job_keeps_no_copy_of_its_own_output(spark, workdir):
     broken = b"{made up for the test"
     mixed = payload([reading(3), reading(3, value="no number")])
@@ -21,3 +31,21 @@ def test_batch_job_keeps_no_copy_of_its_own_output(spark, workdir):
     assert [(r.kafka_offset, r.payload_text) for r in kept] == [(0, None), (51, broken.decode()), (53, mixed.decode())]
     rejected = spark.read.parquet(f"{workdir}/quarantine").orderBy("kafka_offset").collect()
     assert [(r.obs_index, r.reason, r.payload) for r in rejected] == [(None, "bad_json", broken.decode()), (1, "bad_number", mixed.decode())]
+
+
+NOW = T0 + 86_400_000
+
+
+def run_live(spark, workdir, settings):
+    """Two hours of readings, then one that is late for its minute and its hour."""
+    body = [payload(reading(m)) for m in [*range(121), 5]]
+    records_frame(spark, body).coalesce(1).write.parquet(f"{workdir}/in/1")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{workdir}/in/*")
+    start_topic_stream(stream, f"{workdir}/out", f"{workdir}/checkpoint", settings).awaitTermination()
+
+
+def test_live_job_messages_and_corrections(spark, workdir):
+    run_live(spark, workdir, StreamSettings(now_ms=NOW))
+    assert_small(spark, f"{workdir}/out/topic", 5 * 122)
+    assert live.publish_corrections(spark, f"{workdir}/out", StreamSettings()).count() == 10
+    assert len(list(Path(f"{workdir}/out/topic/corrections").glob("part-*.json.gz"))) >= 1
