@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsroll.operators import archive, filters, rollup
-from obsroll.operators.publish import publish_messages, write_messages
+from obsroll.operators.publish import publish_messages, read_published, write_messages
 from obsroll.schema import SERVICE_NAME
 from obsroll.session import configure, scratch_path
 from obsroll.sources.tables import read_archive, read_observations
@@ -50,10 +50,9 @@ def publish_rollups(spark: SparkSession, base: str) -> DataFrame:
     account, location and tags of each window's earliest row."""
     configure(spark)
     long = derived_long(read_observations(spark, base), with_metadata=True)
-    messages = publish_messages(long)
     out_dir = scratch_path(spark, "publish_rollups")
-    messages.write.mode("overwrite").json(out_dir)
-    return spark.read.schema("msg_key string, payload string").json(out_dir)
+    write_results(long, out_dir)
+    return read_published(spark, out_dir)
 
 
 def rollup_archive_dedupe(spark: SparkSession, base: str) -> DataFrame:

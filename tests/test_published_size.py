@@ -3,9 +3,9 @@
 import json
 from pathlib import Path
 
-from helpers import MESSAGE_SCHEMA, T0, payload, records_frame
+from helpers import MESSAGE_SCHEMA, T0, obs, obs_frame, payload, records_frame
 from obsroll.operators.publish import read_published
-from obsroll.plans import live, topic
+from obsroll.plans import archive, live, topic
 from obsroll.streaming.job import StreamSettings, start_topic_stream
 
 
@@ -33,6 +33,12 @@ def test_batch_job_keeps_no_copy_of_its_own_output(spark, workdir):
     assert [(r.obs_index, r.reason, r.payload) for r in rejected] == [(None, "bad_json", broken.decode()), (1, "bad_number", mixed.decode())]
 
 
+def test_rollup_messages(spark, workdir):
+    obs_frame(spark, [obs(sec=60 * m) for m in range(120)]).write.parquet(f"{workdir}/observations.parquet")
+    written = {f.removeprefix("file://") for f in archive.publish_rollups(spark, workdir).inputFiles()}
+    assert_small(spark, str(Path(written.pop()).parent), 5 * 122)
+
+
 NOW = T0 + 86_400_000
 
 
