@@ -33,6 +33,11 @@ def test_batch_job_keeps_no_copy_of_its_own_output(spark, workdir):
     assert [(r.obs_index, r.reason, r.payload) for r in rejected] == [(None, "bad_json", broken.decode()), (1, "bad_number", mixed.decode())]
 
 
+def test_batch_job_messages(spark, workdir):
+    topic.downsample_messages(spark, records_frame(spark, [payload(reading(m)) for m in range(120)]), workdir)
+    assert_small(spark, f"{workdir}/topic", 5 * 122)
+
+
 def test_rollup_messages(spark, workdir):
     obs_frame(spark, [obs(sec=60 * m) for m in range(120)]).write.parquet(f"{workdir}/observations.parquet")
     written = {f.removeprefix("file://") for f in archive.publish_rollups(spark, workdir).inputFiles()}
