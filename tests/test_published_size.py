@@ -38,6 +38,11 @@ def test_batch_job_messages(spark, workdir):
     assert_small(spark, f"{workdir}/topic", 5 * 122)
 
 
+def test_archive_job_messages(spark, workdir):
+    archive.downsample_observations(spark, obs_frame(spark, [obs(sec=60 * m) for m in range(120)]), workdir)
+    assert_small(spark, f"{workdir}/messages", 5 * 122)
+
+
 def test_rollup_messages(spark, workdir):
     obs_frame(spark, [obs(sec=60 * m) for m in range(120)]).write.parquet(f"{workdir}/observations.parquet")
     written = {f.removeprefix("file://") for f in archive.publish_rollups(spark, workdir).inputFiles()}
