@@ -65,3 +65,8 @@ def test_live_job_messages_and_corrections(spark, workdir):
     assert_small(spark, f"{workdir}/out/topic", 5 * 122)
     assert live.publish_corrections(spark, f"{workdir}/out", StreamSettings()).count() == 10
     assert len(list(Path(f"{workdir}/out/topic/corrections").glob("part-*.json.gz"))) >= 1
+
+
+def test_live_job_messages_with_partition_watermarks(spark, workdir):
+    run_live(spark, workdir, StreamSettings(now_ms=NOW, partition_watermarks=True, partitions=[0]))
+    assert_small(spark, f"{workdir}/out/topic", 5 * 122)
